@@ -110,3 +110,33 @@ def approx_distinct_stations(raw: DataFrame, relative_sd: float = 0.02) -> DataF
         .groupBy("country", "day")
         .agg(F.approx_count_distinct("location", relative_sd).alias("stations_approx"))
     )
+
+
+def monthly_pm25_quantiles(clean_rows: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per city and local month: clean PM2.5 readings and approximate p50, p90, p99."""
+    rows = clean_rows.filter(F.col("parameter") == "pm25")
+    q = F.percentile_approx("value", [0.5, 0.9, 0.99], accuracy)
+    return rows.groupBy("city", "year", "month").agg(F.count(F.lit(1)).alias("readings"), q.alias("q")).select(
+        "city", "year", "month", "readings",
+        F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"),
+    )
+
+
+def month_over_month(clean_rows: DataFrame) -> DataFrame:
+    """Monthly mean clean PM2.5 per city with the previous calendar month's mean."""
+    rows = clean_rows.filter(
+        (F.col("parameter") == "pm25") & F.col("city").isNotNull() & F.col("year").isNotNull()
+    )
+    monthly = rows.groupBy("city", "year", "month").agg(F.avg("value").alias("pm25_avg"))
+    month_index = F.col("year") * 12 + F.col("month") - 1
+    current = monthly.withColumn("_m", month_index)
+    previous = monthly.select(
+        F.col("city").alias("_pcity"), (month_index + 1).alias("_pm"), F.col("pm25_avg").alias("prev_pm25_avg")
+    )
+    joined = current.join(
+        previous, (F.col("city") == F.col("_pcity")) & (F.col("_m") == F.col("_pm")), "left"
+    )
+    return joined.select(
+        "city", "year", "month", "pm25_avg", "prev_pm25_avg",
+        (F.col("pm25_avg") - F.col("prev_pm25_avg")).alias("change"),
+    )
