@@ -174,3 +174,31 @@ CURATED_COLUMNS = (
 ) + COUNTRY_ATTRIBUTES + ("year", "month", "day")
 
 DATE_PARTITIONS = ("year", "month", "day")
+
+
+def _fields(names, types):
+    return T.StructType([T.StructField(n, types[n]) for n in names])
+
+
+_STORED_TYPES = {
+    "city": T.StringType(),
+    "alpha_2_code": T.StringType(),
+    "local_time": T.StringType(),
+    "parameter": T.StringType(),
+    "unit": T.StringType(),
+    "latitude": T.DoubleType(),
+    "longitude": T.DoubleType(),
+    "attribution": ATTRIBUTION_TYPE,
+    "value": T.DoubleType(),
+    "english_short_name": T.StringType(),
+    "alpha_3_code": T.StringType(),
+    "numeric_code": T.StringType(),
+    "iso_3166_2": T.StringType(),
+    "year": T.IntegerType(),
+    "month": T.IntegerType(),
+    "day": T.IntegerType(),
+}
+
+# Stored layouts of the clean (and reject) table and the curated table.
+CLEAN_TABLE = _fields(CLEAN_COLUMNS, _STORED_TYPES)
+CURATED_TABLE = _fields(CURATED_COLUMNS, _STORED_TYPES)
