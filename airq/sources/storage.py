@@ -47,3 +47,22 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def checkpoint_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/airq/{name}"
+
+
+def input_key(source: str) -> str:
+    """Short stable key of an input location, used to keep the incremental
+    state of different inputs apart."""
+    import hashlib
+
+    return hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when a table folder already holds readable Parquet data."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException:
+        return False
+    return True
