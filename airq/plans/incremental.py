@@ -18,6 +18,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from airq import functions as AF
 from airq import schemas
@@ -48,14 +49,35 @@ def arrived_on(raw: DataFrame, day: dt.date) -> DataFrame:
     return raw.filter((F.col("arrived_at") >= F.lit(start)) & (F.col("arrived_at") < F.lit(end)))
 
 
-def _date_filter(dates) -> F.Column:
-    keep = F.lit(False)
-    for y, m, d in dates:
-        if y is None:
-            keep = keep | F.col("year").isNull()
-        else:
-            keep = keep | ((F.col("year") == y) & (F.col("month") == m) & (F.col("day") == d))
-    return keep
+def _partition_value(value) -> str:
+    return "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
+
+
+def _read_partitions(spark: SparkSession, base: str, patterns, schema=None) -> DataFrame:
+    """Rows of the partitions of `base` matching the path patterns (globs allowed),
+    or None when a pattern matches no folder.  Only matching folders are listed."""
+    from pyspark.errors import AnalysisException
+
+    reader = spark.read.option("basePath", base)
+    if schema is not None:
+        reader = reader.schema(schema)
+    try:
+        df = reader.parquet(*[f"{base}/{p}" for p in patterns])
+        df.schema
+        return df
+    except AnalysisException:
+        return None
+
+
+STAGED_SCHEMA = T.StructType(
+    schemas.MEASUREMENTS.fields
+    + [
+        T.StructField("arrival_day", T.DateType()),
+        T.StructField("year", T.IntegerType()),
+        T.StructField("month", T.IntegerType()),
+        T.StructField("day", T.IntegerType()),
+    ]
+)
 
 
 def rebuild_day(spark: SparkSession, raw: DataFrame, day: dt.date, staged_path: str, table_path: str) -> list:
@@ -63,20 +85,22 @@ def rebuild_day(spark: SparkSession, raw: DataFrame, day: dt.date, staged_path:
     wall = AF.wall_clock("local")
     todays = arrived_on(raw, day).select(
         "*",
+        F.lit(day).alias("arrival_day"),
         F.year(wall).alias("year"),
         F.month(wall).alias("month"),
         F.dayofmonth(wall).alias("day"),
-        F.lit(day).alias("arrival_day"),
-    )
-    files.write_partitioned(todays, staged_path, keys=("year", "month", "day", "arrival_day"), mode="replace_partitions")
-    staged = spark.read.parquet(staged_path)
-    touched_rows = (
-        staged.filter(F.col("arrival_day") == F.lit(day)).select("year", "month", "day").distinct().collect()
     )
-    touched = [(r.year, r.month, r.day) for r in touched_rows]
+    touched = [(r.year, r.month, r.day) for r in todays.select("year", "month", "day").distinct().collect()]
     if not touched:
         return touched
-    sources = staged.filter(_date_filter(touched) & (F.col("arrival_day") <= F.lit(day)))
+    files.write_partitioned(
+        todays, staged_path, keys=("arrival_day", "year", "month", "day"), mode="replace_partitions"
+    )
+    patterns = [
+        f"arrival_day=*/year={_partition_value(y)}/month={_partition_value(m)}/day={_partition_value(d)}"
+        for y, m, d in touched
+    ]
+    sources = _read_partitions(spark, staged_path, patterns, STAGED_SCHEMA).filter(F.col("arrival_day") <= F.lit(day))
     rebuilt = readings.clean(sources.select(*schemas.MEASUREMENTS.fieldNames()))
     files.write_partitioned(rebuilt, table_path, mode="replace_partitions")
     return touched
@@ -96,6 +120,9 @@ def incremental_partition_rebuild(spark: SparkSession, source_dir: str) -> DataF
     return spark.read.schema(schemas.CLEAN_TABLE).parquet(table_path)
 
 
+MERGED_SCHEMA = T.StructType(schemas.MEASUREMENTS.fields + [T.StructField("reading_day", T.DateType())])
+
+
 def _reading_day(df: DataFrame) -> DataFrame:
     return df.withColumn("reading_day", AF.utc_date(AF.utc_instant("utc")))
 
@@ -105,13 +132,12 @@ def merge_day(spark: SparkSession, raw: DataFrame, day: dt.date, table_path: str
     lines = _reading_day(readings.deduplicate_lines(arrived_on(raw, day)))
     if exists:
         days = [r.reading_day for r in lines.select("reading_day").distinct().collect()]
-        stored = spark.read.parquet(table_path)
-        keep = F.lit(False)
-        for d in days:
-            keep = keep | (F.col("reading_day").isNull() if d is None else (F.col("reading_day") == F.lit(d)))
-        stored = stored.filter(keep).select(*schemas.READING_FILE_COLUMNS)
-        on = [lines[c].eqNullSafe(stored[c]) for c in schemas.READING_FILE_COLUMNS]
-        lines = lines.join(stored, on=on, how="left_anti")
+        alternatives = ",".join(_partition_value(d) for d in days)
+        stored = _read_partitions(spark, table_path, [f"reading_day={{{alternatives}}}"], MERGED_SCHEMA)
+        if stored is not None:
+            stored = stored.select(*schemas.READING_FILE_COLUMNS)
+            on = [lines[c].eqNullSafe(stored[c]) for c in schemas.READING_FILE_COLUMNS]
+            lines = lines.join(stored, on=on, how="left_anti")
     lines.write.mode("append").option("compression", "snappy").partitionBy("reading_day").parquet(table_path)
     return True
 

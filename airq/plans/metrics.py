@@ -58,19 +58,18 @@ def metrics_deduplicated(spark: SparkSession, source_dir: str) -> DataFrame:
 
 METRIC_WINDOWS_SQL = """
 WITH points AS (SELECT * FROM metrics WHERE namespace = 'functions'),
-cut AS (SELECT max(ts) - INTERVAL 7 DAY AS since FROM points)
-SELECT entity, metric, time_bucket(INTERVAL 1 MINUTE, ts) AS window_start,
-       time_bucket(INTERVAL 1 MINUTE, ts) + INTERVAL 1 MINUTE AS window_end,
+cut AS (SELECT to_timestamp(epoch(max(ts)) - 604800) AS since FROM points)
+SELECT entity, metric, to_timestamp(60 * floor(epoch(ts) / 60)) AS window_start,
+       to_timestamp(60 * floor(epoch(ts) / 60) + 60) AS window_end,
        count(*) AS points, sum(value) AS sum_value, max(value) AS max_value, avg(value) AS avg_value
 FROM points, cut WHERE ts >= since GROUP BY 1, 2, 3, 4"""
 
 JOB_WEEKLY_ROLLUP_SQL = """
 WITH points AS (
-  SELECT *, TIMESTAMPTZ '1970-01-01 00:00:00+00' +
-         INTERVAL 1 DAY * (7 * floor(epoch(ts) / 604800)::BIGINT) AS window_start
+  SELECT *, to_timestamp(604800 * floor(epoch(ts) / 604800)) AS window_start
   FROM metrics WHERE namespace = 'etl_jobs' AND run_id = 'ALL'
 )
-SELECT entity, window_start, window_start + INTERVAL 7 DAY AS window_end,
+SELECT entity, window_start, to_timestamp(epoch(window_start) + 604800) AS window_end,
        sum(value) FILTER (WHERE metric = 'bytes_read') AS bytes_read,
        sum(value) FILTER (WHERE metric = 'bytes_written') AS bytes_written,
        sum(value) FILTER (WHERE metric = 'elapsed_ms') AS elapsed_ms,
@@ -97,8 +96,8 @@ rules(metric, threshold, periods) AS (
          ('failed_tasks', 1.0::DOUBLE, 1), ('cpu_system_load', 0.8::DOUBLE, 1)
 ),
 sums AS (
-  SELECT m.entity, m.metric, time_bucket(INTERVAL 5 MINUTE, m.ts) AS period_start,
-         time_bucket(INTERVAL 5 MINUTE, m.ts) + INTERVAL 5 MINUTE AS period_end, sum(m.value) AS period_sum
+  SELECT m.entity, m.metric, to_timestamp(300 * floor(epoch(m.ts) / 300)) AS period_start,
+         to_timestamp(300 * floor(epoch(m.ts) / 300) + 300) AS period_end, sum(m.value) AS period_sum
   FROM metrics m WHERE m.metric IN (SELECT metric FROM rules) GROUP BY 1, 2, 3, 4
 ),
 breaches AS (
@@ -110,7 +109,7 @@ SELECT b.entity, b.metric, b.period_start, b.period_end, b.period_sum
 FROM breaches b
 WHERE (SELECT count(*) FROM breaches p
        WHERE p.entity = b.entity AND p.metric = b.metric
-         AND p.period_start > b.period_start - INTERVAL 5 MINUTE * b.periods
+         AND epoch(p.period_start) > epoch(b.period_start) - 300 * b.periods
          AND p.period_start <= b.period_start) = b.periods"""
 
 ALARM_INCIDENTS_SQL = "WITH " + PERIOD_SUMS_SQL + """,

@@ -53,14 +53,15 @@ def _norm(value):
 
 
 def _sort_key(row):
-    """Order rows by their exact fields, then by floats at low precision."""
-    def part(v):
+    """Order rows by their fields with floats at low precision, then exactly,
+    so that float noise rarely changes the order of two lists."""
+    def part(v, coarse):
         if isinstance(v, float):
-            return (1, f"{v:.4g}")
+            return (1, f"{v:.4g}" if coarse else repr(v))
         if isinstance(v, tuple):
-            return (2, tuple(part(x) for x in v))
+            return (2, tuple(part(x, coarse) for x in v))
         return (0, repr(v))
-    return tuple(part(v) for v in row)
+    return (tuple(part(v, True) for v in row), tuple(part(v, False) for v in row))
 
 
 def _close(a, b):
