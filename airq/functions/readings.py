@@ -51,10 +51,8 @@ def is_number_text(text) -> Column:
 
 def wall_clock(text) -> Column:
     """Date and time written in `text` as `timestamp_ntz`, ignoring any offset."""
-    t = _col(text)
-    date_part = F.regexp_extract(t, WALL_CLOCK_PATTERN, 1)
-    time_part = F.regexp_extract(t, WALL_CLOCK_PATTERN, 2)
-    return F.when(date_part != "", F.concat_ws(" ", date_part, time_part).try_cast("timestamp_ntz"))
+    written = F.regexp_extract(_col(text), WALL_CLOCK_PATTERN, 0)
+    return F.when(written != "", written.try_cast("timestamp_ntz"))
 
 
 def utc_instant(text) -> Column:

@@ -17,14 +17,13 @@ from airq.settings import TRACKED_POLLUTANTS
 
 def typed(raw: DataFrame) -> DataFrame:
     """Every raw reading with instants, wall clocks, numbers and calendar parts typed."""
-    wall = AF.wall_clock("local")
     return raw.select(
         "location",
         "city",
         "country",
         AF.utc_instant("utc").alias("utc_ts"),
         F.col("local").alias("local_time"),
-        wall.alias("local_wall"),
+        AF.wall_clock("local").alias("local_wall"),
         "parameter",
         AF.number("value").alias("value"),
         "unit",
@@ -42,9 +41,12 @@ def typed(raw: DataFrame) -> DataFrame:
 
 
 def _stored_form(raw: DataFrame, keep=()) -> DataFrame:
-    """Map raw columns to the clean-table layout (plus columns in `keep`)."""
-    wall = AF.wall_clock("local")
-    return raw.select(
+    """Map raw columns to the clean-table layout (plus columns in `keep`).
+
+    The wall clock is parsed once in its own projection and the calendar parts
+    are taken from it, so the parse is not repeated for each part.
+    """
+    parsed = raw.select(
         *keep,
         "city",
         F.col("country").alias("alpha_2_code"),
@@ -55,9 +57,14 @@ def _stored_form(raw: DataFrame, keep=()) -> DataFrame:
         "longitude",
         AF.attribution("attribution").alias("attribution"),
         AF.number("value").alias("value"),
-        F.year(wall).alias("year"),
-        F.month(wall).alias("month"),
-        F.dayofmonth(wall).alias("day"),
+        AF.wall_clock("local").alias("_wall"),
+    )
+    return parsed.select(
+        *keep,
+        *CLEAN_COLUMNS[:9],
+        F.year("_wall").alias("year"),
+        F.month("_wall").alias("month"),
+        F.dayofmonth("_wall").alias("day"),
     )
 
 
