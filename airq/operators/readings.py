@@ -84,6 +84,18 @@ def incoherent(raw: DataFrame, tracked=TRACKED_POLLUTANTS, keep=()) -> DataFrame
     return _stored_form(rows, keep)
 
 
+def classified(raw: DataFrame, tracked=TRACKED_POLLUTANTS) -> DataFrame:
+    """Clean and rejected readings in the clean-table layout with `outcome`
+    (`clean` or `reject`); readings in neither group are left out.  One pass
+    over the raw rows serves both tables."""
+    v = AF.number("value")
+    outcome = F.when(AF.is_clean("parameter", v, tracked), F.lit("clean")).when(
+        AF.is_incoherent("parameter", v, tracked), F.lit("reject")
+    )
+    rows = raw.withColumn("outcome", outcome).filter(F.col("outcome").isNotNull())
+    return _stored_form(rows, keep=("outcome",))
+
+
 def complement(raw: DataFrame, tracked=TRACKED_POLLUTANTS) -> DataFrame:
     """Every reading that is not clean, with `reject_reason`.
 

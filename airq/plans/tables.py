@@ -40,31 +40,53 @@ AIR_INDEX_DATASET = "country_air_index_dataset"
 
 def read_stored(spark: SparkSession, name: str, schema=None) -> DataFrame:
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(storage.table_path(spark, name))
+    return reader.parquet(stored_path(spark, name))
+
+
+READINGS_TABLES = "readings"
+OUTCOME_PATHS = {CLEAN_TABLE: "readings/outcome=clean", REJECT_TABLE: "readings/outcome=reject"}
+
+
+def stored_path(spark: SparkSession, name: str) -> str:
+    return storage.table_path(spark, OUTCOME_PATHS.get(name, name))
 
 
 def write_clean_table(spark: SparkSession, raw: DataFrame) -> str:
-    path = storage.table_path(spark, CLEAN_TABLE)
+    path = stored_path(spark, CLEAN_TABLE)
     files.write_partitioned(readings.clean(raw), path, mode="overwrite")
     return path
 
 
 def write_reject_table(spark: SparkSession, raw: DataFrame) -> str:
-    path = storage.table_path(spark, REJECT_TABLE)
+    path = stored_path(spark, REJECT_TABLE)
     files.write_partitioned(readings.incoherent(raw), path, mode="overwrite")
     return path
 
 
+def write_clean_and_reject_tables(spark: SparkSession, raw: DataFrame):
+    """Write both tables in one pass over the raw readings.
+
+    They are the `outcome=clean` and `outcome=reject` folders of one table
+    partitioned by outcome and local date.
+    """
+    files.write_partitioned(
+        readings.classified(raw),
+        storage.table_path(spark, READINGS_TABLES),
+        keys=("outcome",) + schemas.DATE_PARTITIONS,
+        mode="overwrite",
+    )
+    return stored_path(spark, CLEAN_TABLE), stored_path(spark, REJECT_TABLE)
+
+
 def write_country_table(spark: SparkSession, countries: DataFrame) -> str:
     path = storage.table_path(spark, COUNTRY_TABLE)
     files.write_snapshot(enrich.country_dimension(countries), path)
     return path
 
 
-def write_curated_table(spark: SparkSession, raw: DataFrame, countries: DataFrame) -> str:
+def write_curated_table(spark: SparkSession, clean_rows: DataFrame, countries: DataFrame) -> str:
     path = storage.table_path(spark, CURATED_TABLE)
-    curated = enrich.curate(readings.clean(raw), countries)
-    files.write_partitioned(curated, path, mode="overwrite")
+    files.write_partitioned(enrich.curate(clean_rows, countries), path, mode="overwrite")
     return path
 
 
@@ -88,9 +110,8 @@ def country_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_curated_table(spark: SparkSession, source_dir: str) -> str:
     """Write the curated table, register it in the catalog and return its name."""
-    path = write_curated_table(
-        spark, tables.read_measurements(spark, source_dir), tables.read_countries(spark, source_dir)
-    )
+    clean = readings.clean(tables.read_measurements(spark, source_dir))
+    path = write_curated_table(spark, clean, tables.read_countries(spark, source_dir))
     return catalog.register_table(spark, CURATED_TABLE, path)
 
 
@@ -105,10 +126,10 @@ def run_batch_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     catalog registration and the four views.  Returns the curated rows."""
     raw = tables.read_measurements(spark, source_dir)
     countries = tables.read_countries(spark, source_dir)
-    clean_path = write_clean_table(spark, raw)
-    reject_path = write_reject_table(spark, raw)
+    clean_path, reject_path = write_clean_and_reject_tables(spark, raw)
     country_path = write_country_table(spark, countries)
-    curated_path = write_curated_table(spark, raw, countries)
+    stored_clean = spark.read.schema(schemas.CLEAN_TABLE).parquet(clean_path)
+    curated_path = write_curated_table(spark, stored_clean, spark.read.schema(schemas.COUNTRIES).parquet(country_path))
     catalog.register_table(spark, CLEAN_TABLE, clean_path)
     catalog.register_table(spark, REJECT_TABLE, reject_path)
     catalog.register_table(spark, COUNTRY_TABLE, country_path)
@@ -169,8 +190,7 @@ def refresh_curated_schema(spark: SparkSession, source_dir: str) -> DataFrame:
 def compact_daily_partitions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rewrite the clean table with few files per date, written in parallel,
     point the catalog at the rewritten copy, and report files and rows per date."""
-    write_clean_table(spark, tables.read_measurements(spark, source_dir))
-    source = storage.table_path(spark, CLEAN_TABLE)
+    source = write_clean_table(spark, tables.read_measurements(spark, source_dir))
     target = storage.table_path(spark, f"{CLEAN_TABLE}_compacted_{int(time.time() * 1000)}")
     files.compact(spark, source, target)
     catalog.register_table(spark, CLEAN_TABLE, target)

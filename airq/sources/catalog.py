@@ -26,7 +26,8 @@ def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
     full = qualified(name)
     spark.sql(f"DROP TABLE IF EXISTS {full}")
     spark.catalog.createTable(full, path=path, source=fmt)
-    refresh_table(spark, full, path)
+    if _is_partitioned(spark, full):
+        spark.catalog.recoverPartitions(full)
     return full
 
 
@@ -44,7 +45,7 @@ def refresh_table(spark: SparkSession, name: str, path: str) -> list:
     if added:
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in added)
         spark.sql(f"ALTER TABLE {full} ADD COLUMNS ({cols})")
-    if spark.catalog.getTable(full) and _is_partitioned(spark, full):
+    if _is_partitioned(spark, full):
         spark.catalog.recoverPartitions(full)
     spark.catalog.refreshTable(full)
     return [f.name for f in added]

@@ -25,10 +25,12 @@ def spread(df: DataFrame) -> DataFrame:
     columns would then run on one core.  Large inputs have far more scan
     partitions than cores and are left as they are.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(target) if partitions < target else df
 
 
 def read_measurements(spark: SparkSession, source_dir: str) -> DataFrame:
