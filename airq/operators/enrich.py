@@ -8,7 +8,7 @@ back to a shuffled join, so the plan stays correct whatever its size.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airq.schemas import COUNTRY_ATTRIBUTES, CURATED_COLUMNS
+from airq.schemas import CURATED_COLUMNS
 from airq.settings import BROADCAST_ROW_LIMIT
 
 
@@ -80,13 +80,3 @@ def attribution_sources(clean_rows: DataFrame) -> DataFrame:
         F.count_distinct("city").alias("cities"),
     )
 
-
-__all__ = [
-    "COUNTRY_ATTRIBUTES",
-    "attribution_sources",
-    "country_daily_summary",
-    "country_dimension",
-    "curate",
-    "sized_broadcast",
-    "unmatched_country_codes",
-]

@@ -6,7 +6,7 @@ place's stations.  With `fill=0.0` (the views' rule) a pollutant the time did
 not report counts as 0; with `fill=None` it stays null.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airq import functions as AF
@@ -71,20 +71,20 @@ def hourly_pm25_means(wide: DataFrame, place: str = "city", digits: int = 6) ->
     )
 
 
-def rolling_mean(wide: DataFrame, column: str = "pm25", seconds: int = 86400, place: str = "city") -> DataFrame:
+def rolling_mean(
+    wide: DataFrame, column: str = "pm25", seconds: int = 86400, place: str = "city", name: str = "pm25_24h"
+) -> DataFrame:
     """Mean of `column` over the place's rows whose wall clock lies in
     (t - seconds, t], for each row at wall clock t.
 
     The frame is a range over seconds of the wall clock, so rows at the same
     time are all included and missing times leave no hole in the arithmetic.
     """
-    from pyspark.sql import Window
-
     rows = wide.withColumn("local_wall", AF.wall_clock("local_time")).filter(
         F.col(place).isNotNull() & F.col("local_wall").isNotNull()
     )
     rows = rows.withColumn("_t", AF.seconds_of_wall("local_wall"))
     frame = Window.partitionBy(place).orderBy("_t").rangeBetween(-(seconds - 1), 0)
     return rows.select(
-        place, "local_time", "local_wall", column, F.avg(column).over(frame).alias(f"{column}_24h")
+        place, "local_time", "local_wall", column, F.avg(column).over(frame).alias(name)
     )

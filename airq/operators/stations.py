@@ -140,3 +140,16 @@ def month_over_month(clean_rows: DataFrame) -> DataFrame:
         "city", "year", "month", "pm25_avg", "prev_pm25_avg",
         (F.col("pm25_avg") - F.col("prev_pm25_avg")).alias("change"),
     )
+
+
+def unit_conflicts(raw: DataFrame) -> DataFrame:
+    """Stations that report one pollutant in more than one unit spelling.
+
+    One row per (station, pollutant, unit) of such a pair, with its rows and
+    the number of distinct non-null spellings of the pair.  The window runs on
+    one row per spelling, so it stays small.
+    """
+    per_unit = raw.groupBy("location", "parameter", "unit").agg(F.count(F.lit(1)).alias("rows"))
+    pair = Window.partitionBy("location", "parameter")
+    spellings = F.count("unit").over(pair)
+    return per_unit.withColumn("units", spellings).filter(F.col("units") >= 2)

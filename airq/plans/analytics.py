@@ -2,12 +2,12 @@
 their variants, daily and rolling means, and the air-index summaries."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from airq.operators import air_index, pivot, views
 from airq.plans import inputs
 from airq.plans.sql_fragments import (
     CITY_WIDE_SQL,
+    CLEAN_READINGS_SQL,
     COUNTRY_WIDE_SQL,
     CURATED_READINGS_SQL,
     WALL_CLOCK_SQL,
@@ -80,6 +80,11 @@ def daily_city_means(spark: SparkSession, source_dir: str) -> DataFrame:
     return pivot.daily_means(inputs.city_wide(spark, source_dir))
 
 
+def city_exceedance_hours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per city and local day: hours with PM2.5 and hours above each air-index level."""
+    return air_index.exceedance_hours(inputs.clean_rows(spark, source_dir))
+
+
 def city_pm25_rolling_24h(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trailing 24-hour mean PM2.5 of each city at each of its reading times."""
     return pivot.rolling_mean(inputs.city_wide(spark, source_dir), "pm25", 86400)
@@ -227,3 +232,14 @@ FROM timed a JOIN timed b
   ON b.city = a.city AND b.local_wall > a.local_wall - INTERVAL 24 HOUR AND b.local_wall <= a.local_wall
 WHERE a.city IS NOT NULL AND a.local_wall IS NOT NULL
 GROUP BY 1, 2, 3, 4"""
+
+CITY_EXCEEDANCE_HOURS_SQL = "WITH " + CLEAN_READINGS_SQL + f""",
+hourly AS (
+  SELECT city, year, month, day, hour({LOCAL_TIME_WALL_SQL}) AS hour, max(value) AS pm25_max
+  FROM clean WHERE parameter = 'pm25' GROUP BY 1, 2, 3, 4, 5
+)
+SELECT city, year, month, day, count(*) AS hours_reported,
+       count(*) FILTER (WHERE pm25_max > 15) AS hours_above_low,
+       count(*) FILTER (WHERE pm25_max > 30) AS hours_above_medium,
+       count(*) FILTER (WHERE pm25_max > 55) AS hours_above_high
+FROM hourly GROUP BY 1, 2, 3, 4"""

@@ -50,8 +50,21 @@ def city_pm25_month_over_month(spark: SparkSession, source_dir: str) -> DataFram
     return stations.month_over_month(inputs.clean_rows(spark, source_dir))
 
 
+def station_unit_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stations reporting one pollutant in several unit spellings, per spelling."""
+    return stations.unit_conflicts(tables.read_measurements(spark, source_dir))
+
+
 # Reference queries (DuckDB) stating what each job returns.
 
+STATION_UNIT_CONFLICTS_SQL = """
+WITH per_unit AS (
+  SELECT location, parameter, unit, count(*) AS rows FROM measurements GROUP BY 1, 2, 3
+)
+SELECT location, parameter, unit, rows, units FROM (
+  SELECT *, count(unit) OVER (PARTITION BY location, parameter) AS units FROM per_unit
+) WHERE units >= 2"""
+
 STATION_DAILY_SUMMARY_SQL = "WITH " + TYPED_READINGS_SQL + """
 SELECT location, CAST(year(wall) AS INTEGER) AS year, CAST(month(wall) AS INTEGER) AS month,
        CAST(day(wall) AS INTEGER) AS day, parameter, unit, count(*) AS readings,

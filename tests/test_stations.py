@@ -47,3 +47,17 @@ def test_directory_sorts_by_code_point(spark):
     raw = make(spark, {"city": "b"}, {"city": "B"}, {"city": "b "}, {"city": None}, {"country": "NA"})
     row = stations.station_directory(raw).first()
     assert row.cities == ["Alpha", "B", "b", "b "] and row.countries == ["AA", "NA"] and row.rows == 5
+
+
+def test_unit_conflicts(spark):
+    raw = make(
+        spark,
+        {"location": "S1", "parameter": "co", "unit": "ppm"},
+        {"location": "S1", "parameter": "co", "unit": "µg/m³"},
+        {"location": "S1", "parameter": "co", "unit": "µg/m³"},
+        {"location": "S1", "parameter": "co", "unit": None},
+        {"location": "S2", "parameter": "co", "unit": "ppm"},
+        {"location": "S2", "parameter": "co", "unit": None},
+    )
+    got = sorted((r.location, r.unit or "", r.rows, r.units) for r in stations.unit_conflicts(raw).collect())
+    assert got == [("S1", "", 1, 2), ("S1", "ppm", 1, 2), ("S1", "µg/m³", 2, 2)]

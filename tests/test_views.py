@@ -91,3 +91,17 @@ def test_unknown_codes_form_one_null_country(spark):
     names = sorted((r.country or "") for r in views.country_air_index(cur, highest_only=True).collect())
     assert names == ["", "Namibia"]
     assert cur.count() == 3
+
+
+def test_exceedance_hours(spark):
+    from airq.operators import air_index
+
+    rows = [
+        {"value": "16", "local": "2024-03-11T01:00:00+00:00"},
+        {"value": "31", "local": "2024-03-11T01:30:00+00:00"},
+        {"value": "60", "local": "2024-03-11T02:00:00+00:00"},
+        {"value": "5", "local": "2024-03-11T03:00:00+00:00"},
+        {"parameter": "co", "value": "90", "unit": "ppm", "local": "2024-03-11T04:00:00+00:00"},
+    ]
+    row = air_index.exceedance_hours(readings.clean(make(spark, *rows))).first()
+    assert (row.hours_reported, row.hours_above_low, row.hours_above_medium, row.hours_above_high) == (3, 2, 2, 1)
