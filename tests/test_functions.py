@@ -78,3 +78,11 @@ def test_to_ppm_converts_only_the_exact_unit(spark):
 def test_folder_date(spark):
     got = _one(spark, AF.folder_date, "ingest/readings/2024/03/30/feed00-002-20240330-resent.csv")
     assert got == dt.date(2024, 3, 30)
+
+
+def test_command_line_lists_jobs():
+    from airq.__main__ import find_job, job_names
+
+    names = job_names()
+    assert "run_batch_ingest" in names and "daily_top_cities" in names
+    assert "merge_day" not in names and find_job("merge_day") is None
