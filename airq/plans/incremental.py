@@ -10,8 +10,10 @@ changes nothing.
 `merge_new_readings` keeps a table of distinct reading lines.  Each day's
 lines are de-duplicated (earliest copy wins), then only the lines not stored
 yet are appended.  The stored table is partitioned by the UTC date of the
-reading, so the check for stored lines reads only the partitions of the
-dates present in the day's lines.  Replaying a day inserts nothing.
+reading and bucketed by a hash of the line, so the check for stored lines
+reads only the partitions of the dates present in the day's lines and joins
+them bucket by bucket, shuffling only the day's lines.  Replaying a day
+inserts nothing.
 """
 
 import datetime as dt
@@ -25,7 +27,7 @@ from airq import schemas
 from airq.operators import readings
 from airq.plans.readings import DEDUPLICATED_MEASUREMENTS_SQL
 from airq.plans.tables import CLEAN_MEASUREMENTS_SQL
-from airq.sources import files, storage, tables
+from airq.sources import catalog, files, storage, tables
 
 STAGED_READINGS = "staged_readings"
 INCREMENTAL_CLEAN_TABLE = "clean_measurements_incremental"
@@ -120,38 +122,85 @@ def incremental_partition_rebuild(spark: SparkSession, source_dir: str) -> DataF
     return spark.read.schema(schemas.CLEAN_TABLE).parquet(table_path)
 
 
-MERGED_SCHEMA = T.StructType(schemas.MEASUREMENTS.fields + [T.StructField("reading_day", T.DateType())])
+MERGED_SCHEMA = T.StructType(
+    schemas.MEASUREMENTS.fields + [T.StructField("line_hash", T.LongType()), T.StructField("reading_day", T.DateType())]
+)
 
 
 def _reading_day(df: DataFrame) -> DataFrame:
     return df.withColumn("reading_day", AF.utc_date(AF.utc_instant("utc")))
 
 
-def merge_day(spark: SparkSession, raw: DataFrame, day: dt.date, table_path: str, exists: bool) -> bool:
-    """One round: append the day's lines that the table does not hold yet."""
-    lines = _reading_day(readings.deduplicate_lines(arrived_on(raw, day)))
-    if exists:
-        days = [r.reading_day for r in lines.select("reading_day").distinct().collect()]
-        alternatives = ",".join(_partition_value(d) for d in days)
-        stored = _read_partitions(spark, table_path, [f"reading_day={{{alternatives}}}"], MERGED_SCHEMA)
-        if stored is not None:
-            stored = stored.select(*schemas.READING_FILE_COLUMNS)
-            on = [lines[c].eqNullSafe(stored[c]) for c in schemas.READING_FILE_COLUMNS]
-            lines = lines.join(stored, on=on, how="left_anti")
-    lines.write.mode("append").option("compression", "snappy").partitionBy("reading_day").parquet(table_path)
-    return True
+def line_hash(df: DataFrame) -> DataFrame:
+    """Adds `line_hash`, a 64-bit hash of the eleven file columns."""
+    return df.withColumn("line_hash", F.xxhash64(*schemas.READING_FILE_COLUMNS))
+
+
+def same_line(left: DataFrame, right: DataFrame) -> F.Column:
+    """Null-safe equality of the eleven file columns, joined on the line hash.
 
+    Only the hash is an equi-join key, so a table bucketed by the hash is read
+    bucket by bucket without a shuffle; the columns are compared as a residual
+    condition, written so that the planner does not add them to the keys.
+    """
+    cond = left["line_hash"] == right["line_hash"]
+    for c in schemas.READING_FILE_COLUMNS:
+        cond = cond & F.coalesce(left[c] == right[c], left[c].isNull() & right[c].isNull())
+    return cond
 
-def merge_new_readings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge each arrival day's lines into the de-duplicated readings table."""
+
+def merged_table(spark: SparkSession, name: str, path: str, buckets: int) -> str:
+    """Declare the merged table: partitioned by reading day, bucketed by line hash."""
+    full = catalog.qualified(name)
+    if spark.catalog.tableExists(full):
+        return full
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {storage.DATABASE}")
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in MERGED_SCHEMA.fields)
+    spark.sql(
+        f"CREATE TABLE {full} ({cols}) USING parquet PARTITIONED BY (reading_day) "
+        f"CLUSTERED BY (line_hash) INTO {int(buckets)} BUCKETS LOCATION '{path}'"
+    )
+    if storage.path_exists(spark, path):
+        spark.catalog.recoverPartitions(full)
+    return full
+
+
+def merge_day(spark: SparkSession, raw: DataFrame, day: dt.date, table: str, buckets: int) -> None:
+    """One round: append the day's lines that the table does not hold yet.
+
+    The day's rows are shuffled once, by line hash into the table's buckets;
+    de-duplication, the check against the stored lines and the bucketed
+    insert then all run within those partitions.  The stored side is limited
+    to the partitions of the reading days present in the day's rows.
+    """
+    rows = _reading_day(arrived_on(raw, day))
+    days = [r.reading_day for r in rows.select("reading_day").distinct().collect()]
+    if not days:
+        return
+    keys = ("line_hash", "reading_day") + schemas.READING_FILE_COLUMNS
+    lines = readings.deduplicate_lines(line_hash(rows).repartition(buckets, "line_hash"), keys)
+    keep = F.lit(False)
+    for d in days:
+        keep = keep | (F.col("reading_day").isNull() if d is None else (F.col("reading_day") == F.lit(d)))
+    stored = spark.table(table).filter(keep).select("line_hash", *schemas.READING_FILE_COLUMNS)
+    new = lines.join(stored, on=same_line(lines, stored), how="left_anti")
+    new.select(*MERGED_SCHEMA.fieldNames()).write.insertInto(table)
+
+
+def merge_new_readings(spark: SparkSession, source_dir: str, buckets=None) -> DataFrame:
+    """Merge each arrival day's lines into the de-duplicated readings table.
+
+    The bucket count defaults to the session's shuffle partitions when the
+    table is first made; it is part of the table's name, since its files are
+    laid out by it.
+    """
     raw = tables.read_measurements(spark, source_dir)
-    table_path = storage.table_path(spark, f"{MERGED_READINGS}_{storage.input_key(source_dir)}")
-    exists = storage.path_exists(spark, table_path)
+    buckets = int(buckets or spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"{MERGED_READINGS}_{storage.input_key(source_dir)}_{buckets}b"
+    table = merged_table(spark, name, storage.table_path(spark, name), buckets)
     for day in arrival_days(raw):
-        exists = merge_day(spark, raw, day, table_path, exists)
-    if not storage.path_exists(spark, table_path):
-        return spark.createDataFrame([], schemas.MEASUREMENTS)
-    return spark.read.parquet(table_path).select(*schemas.MEASUREMENTS.fieldNames())
+        merge_day(spark, raw, day, table, buckets)
+    return spark.table(table).select(*schemas.MEASUREMENTS.fieldNames())
 
 
 # Reference queries (DuckDB): after the last day, the tables equal the full
