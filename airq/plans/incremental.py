@@ -83,7 +83,9 @@ STAGED_SCHEMA = T.StructType(
 
 
 def rebuild_day(spark: SparkSession, raw: DataFrame, day: dt.date, staged_path: str, table_path: str) -> list:
-    """One round: stage the day's rows, then rebuild the local dates they touch."""
+    """One round: stage the day's rows, then rebuild the local dates they touch
+    from every staged file, that is every file received so far.  Replaying
+    any earlier day therefore rebuilds its dates to the same rows."""
     wall = AF.wall_clock("local")
     todays = arrived_on(raw, day).select(
         "*",
@@ -102,7 +104,7 @@ def rebuild_day(spark: SparkSession, raw: DataFrame, day: dt.date, staged_path:
         f"arrival_day=*/year={_partition_value(y)}/month={_partition_value(m)}/day={_partition_value(d)}"
         for y, m, d in touched
     ]
-    sources = _read_partitions(spark, staged_path, patterns, STAGED_SCHEMA).filter(F.col("arrival_day") <= F.lit(day))
+    sources = _read_partitions(spark, staged_path, patterns, STAGED_SCHEMA)
     rebuilt = readings.clean(sources.select(*schemas.MEASUREMENTS.fieldNames()))
     files.write_partitioned(rebuilt, table_path, mode="replace_partitions")
     return touched
