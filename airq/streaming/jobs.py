@@ -83,13 +83,16 @@ def start_city_hourly_max(readings_stream: DataFrame, path: str, checkpoint: str
     return partials.start(readings_stream, hourly_max, path, checkpoint, **kw)
 
 
-def city_hourly_max_result(spark: SparkSession, path: str) -> DataFrame:
-    parts = partials.read(spark, path, HOURLY_PARTIAL)
+def merge_hourly(parts: DataFrame) -> DataFrame:
     return parts.groupBy(*HOURLY_KEYS).agg(
         F.max("pm25_max").alias("pm25_max"), F.max("co_max").alias("co_max"), F.max("so2_max").alias("so2_max")
     )
 
 
+def city_hourly_max_result(spark: SparkSession, path: str) -> DataFrame:
+    return merge_hourly(partials.read(spark, path, HOURLY_PARTIAL))
+
+
 # One-minute windows of function metrics.
 
 WINDOW_PARTIAL = T.StructType(
@@ -123,17 +126,20 @@ def start_metric_windows(metrics_stream: DataFrame, path: str, checkpoint: str,
     return partials.start(metrics_stream, minute_partials, path, checkpoint, **kw)
 
 
-def metric_windows_result(spark: SparkSession, path: str) -> DataFrame:
-    parts = partials.read(spark, path, WINDOW_PARTIAL)
-    merged = parts.groupBy("entity", "metric", "window_start", "window_end").agg(
+def merge_minutes(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("entity", "metric", "window_start", "window_end").agg(
         F.sum("points").alias("points"),
         F.sum("sum_value").alias("sum_value"),
         F.max("max_value").alias("max_value"),
-        F.sum("values").alias("_values"),
+        F.sum("values").alias("values"),
     )
+
+
+def metric_windows_result(spark: SparkSession, path: str) -> DataFrame:
+    merged = merge_minutes(partials.read(spark, path, WINDOW_PARTIAL))
     return merged.select(
         "entity", "metric", "window_start", "window_end", "points", "sum_value", "max_value",
-        F.when(F.col("_values") > 0, F.col("sum_value") / F.col("_values")).alias("avg_value"),
+        F.when(F.col("values") > 0, F.col("sum_value") / F.col("values")).alias("avg_value"),
     )
 
 
@@ -154,13 +160,16 @@ def start_threshold_alarms(metrics_stream: DataFrame, path: str, checkpoint: str
     return partials.start(metrics_stream, metrics.period_sums, path, checkpoint, **kw)
 
 
-def period_sums_result(spark: SparkSession, path: str) -> DataFrame:
-    parts = partials.read(spark, path, PERIOD_PARTIAL)
+def merge_periods(parts: DataFrame) -> DataFrame:
     return parts.groupBy("entity", "metric", "period_start", "period_end").agg(
         F.sum("period_sum").alias("period_sum")
     )
 
 
+def period_sums_result(spark: SparkSession, path: str) -> DataFrame:
+    return merge_periods(partials.read(spark, path, PERIOD_PARTIAL))
+
+
 def threshold_alarms_result(spark: SparkSession, path: str) -> DataFrame:
     return metrics.threshold_alarms(period_sums_result(spark, path))
 
@@ -197,13 +206,31 @@ def start_new_files(events_stream: DataFrame, path: str, checkpoint: str, availa
     return writer.start()
 
 
-def upload_triggers_result(spark: SparkSession, path: str) -> DataFrame:
-    parts = partials.read(spark, path, TRIGGER_PARTIAL)
+def merge_triggers(parts: DataFrame) -> DataFrame:
     return parts.groupBy("bucket", "object_key").agg(
         F.min("first_received_at").alias("first_received_at"), F.sum("deliveries").alias("deliveries")
     )
 
 
+def upload_triggers_result(spark: SparkSession, path: str) -> DataFrame:
+    return merge_triggers(partials.read(spark, path, TRIGGER_PARTIAL))
+
+
+# Layout and merge of each kind of partial, for compaction.
+PARTIALS = {
+    "city_hourly_max": (HOURLY_PARTIAL, merge_hourly),
+    "metric_windows": (WINDOW_PARTIAL, merge_minutes),
+    "threshold_alarms": (PERIOD_PARTIAL, merge_periods),
+    "upload_triggers": (TRIGGER_PARTIAL, merge_triggers),
+}
+
+
+def compact_partials(spark: SparkSession, path: str, kind: str) -> int:
+    """Merge the stored partials of a job into one generation (see `partials`)."""
+    schema, merge = PARTIALS[kind]
+    return partials.compact(spark, path, schema, merge)
+
+
 # Scheduled runs: process everything that has landed, then return the result.
 
 

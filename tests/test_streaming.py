@@ -122,3 +122,19 @@ def test_metric_and_upload_streams_equal_batch(spark):
     triggers = jobs.run_upload_triggers(spark, base + "/events", base + "/t", base + "/tc", 1)
     assert spark_rows(triggers) == spark_rows(uploads.trigger_files(ev))
     assert jobs.new_files_result(spark, base + "/t").count() == 1
+
+
+def test_compacted_partials_give_the_same_result(spark):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing = os.path.join(base, "landing")
+    for i in range(3):
+        _write_csv(os.path.join(landing, f"d{i}"), "f.csv", _rows(dt.date(2024, 3, 28 + i), 30, late=True))
+    path, checkpoint = os.path.join(base, "h"), os.path.join(base, "hc")
+    first = spark_rows(jobs.run_city_hourly_max(spark, landing, path, checkpoint, 1))
+    assert jobs.compact_partials(spark, path, "city_hourly_max") >= 0
+    assert spark_rows(jobs.city_hourly_max_result(spark, path)) == first
+    _write_csv(os.path.join(landing, "d9"), "f.csv", _rows(dt.date(2024, 4, 2), 30, late=True))
+    after = spark_rows(jobs.run_city_hourly_max(spark, landing, path, checkpoint, 1))
+    raw = T.read_readings_csv(spark, landing)
+    cols = list(jobs.HOURLY_KEYS) + ["pm25_max", "co_max", "so2_max"]
+    assert after == spark_rows(jobs.hourly_max(raw), cols)
