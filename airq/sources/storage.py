@@ -16,7 +16,10 @@ def _conf(spark: SparkSession, key: str):
     value = spark.conf.get(key, None)
     if value:
         return value
-    value = spark.sparkContext.getConf().get(key, None)
+    try:
+        value = spark.sparkContext.getConf().get(key, None)
+    except Exception:
+        value = None
     return value or None
 
 
