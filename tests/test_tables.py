@@ -66,3 +66,29 @@ def test_csv_export_round_trip(spark):
     assert spark_rows(stored) == spark_rows(df)
     assert report["elapsed_seconds"] >= 0
     assert files.file_bytes(spark, stored.inputFiles()) > 0
+
+
+def test_country_csv_keeps_codes_and_quoted_names(spark):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    path = os.path.join(base, "countries.csv")
+    # Made-up country rows in the delivered header layout.
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("English short name,Alpha-2 code,Alpha-3 code,Numeric code,ISO 3166-2\n")
+        fh.write('"Bolivia, Plurinational State of",BO,BOL,068,ISO 3166-2:BO\n')
+        fh.write("Namibia,NA,NAM,516,ISO 3166-2:NA\n")
+        fh.write("Åland Islands,AX,ALA,248,ISO 3166-2:AX\n")
+    from airq.sources import tables as T
+
+    rows = {r.alpha_2_code: r for r in T.read_countries_csv(spark, path).collect()}
+    assert rows["BO"].english_short_name == "Bolivia, Plurinational State of"
+    assert rows["BO"].numeric_code == "068"
+    assert rows["NA"].english_short_name == "Namibia"
+    assert rows["AX"].english_short_name == "Åland Islands"
+
+
+def test_publish_live_and_stored(spark):
+    df = spark.createDataFrame([("A", 1)], "country string, n int")
+    live = catalog.publish_dataset(spark, df, "published_probe_live", materialize=False)
+    assert live.count() == 1
+    assert catalog.publish_dataset(spark, df, "published_probe_stored", materialize=True).count() == 1
+    assert catalog.publish_dataset(spark, df, "published_probe_stored", materialize=True).count() == 1
