@@ -50,19 +50,25 @@ def latest_reading(raw: DataFrame) -> DataFrame:
     """Per station and pollutant: the latest instant, the largest number at it,
     and the smallest unit among rows with that instant and number.
 
-    Two aggregations, both combined map-side: the smallest unit per
-    (station, pollutant, instant, number), then the greatest (instant, number).
+    One aggregation, combined map-side: the smallest of (-instant, -number,
+    unit is null, unit) orders rows by latest instant, then largest number,
+    then smallest non-null unit.
     """
     rows = raw.select(
         "location", "parameter", AF.utc_instant("utc").alias("ts"), AF.number("value").alias("v"), "unit"
     ).filter(F.col("ts").isNotNull() & (F.col("v") > 0))
-    per_point = rows.groupBy("location", "parameter", "ts", "v").agg(F.min("unit").alias("unit"))
-    best = per_point.groupBy("location", "parameter").agg(F.max(F.struct("ts", "v", "unit")).alias("b"))
+    order = F.struct(
+        (-F.unix_micros("ts")).alias("t"),
+        (-F.col("v")).alias("n"),
+        F.col("unit").isNull().alias("no_unit"),
+        F.col("unit").alias("unit"),
+    )
+    best = rows.groupBy("location", "parameter").agg(F.min(order).alias("b"))
     return best.select(
         "location",
         "parameter",
-        F.col("b.ts").alias("utc_ts"),
-        F.col("b.v").alias("value"),
+        F.timestamp_micros(-F.col("b.t")).alias("utc_ts"),
+        (-F.col("b.n")).alias("value"),
         F.col("b.unit").alias("unit"),
     )
 

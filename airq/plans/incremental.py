@@ -12,7 +12,7 @@ lines are de-duplicated (earliest copy wins), then only the lines not stored
 yet are appended.  The stored table is partitioned by the UTC date of the
 reading and bucketed by a hash of the line, so the check for stored lines
 reads only the partitions of the dates present in the day's lines and joins
-them bucket by bucket, shuffling only the day's lines.  Replaying a day
+them bucket by bucket, shuffling only the day's distinct lines.  Replaying a day
 inserts nothing.
 """
 
@@ -167,20 +167,21 @@ def merged_table(spark: SparkSession, name: str, path: str, buckets: int) -> str
     return full
 
 
-def merge_day(spark: SparkSession, raw: DataFrame, day: dt.date, table: str, buckets: int) -> None:
+def merge_day(spark: SparkSession, raw: DataFrame, day: dt.date, table: str) -> None:
     """One round: append the day's lines that the table does not hold yet.
 
-    The day's rows are shuffled once, by line hash into the table's buckets;
-    de-duplication, the check against the stored lines and the bucketed
-    insert then all run within those partitions.  The stored side is limited
-    to the partitions of the reading days present in the day's rows.
+    Copies of a line are first combined map-side, so even a line repeated
+    in a large share of the rows never gathers in one task; only the distinct
+    lines are then shuffled by hash to the table's buckets, and the stored
+    side is read in its buckets.  The stored side is limited to the
+    partitions of the reading days present in the day's rows.
     """
     rows = _reading_day(arrived_on(raw, day))
     days = [r.reading_day for r in rows.select("reading_day").distinct().collect()]
     if not days:
         return
     keys = ("line_hash", "reading_day") + schemas.READING_FILE_COLUMNS
-    lines = readings.deduplicate_lines(line_hash(rows).repartition(buckets, "line_hash"), keys)
+    lines = readings.deduplicate_lines(line_hash(rows), keys)
     keep = F.lit(False)
     for d in days:
         keep = keep | (F.col("reading_day").isNull() if d is None else (F.col("reading_day") == F.lit(d)))
@@ -201,7 +202,7 @@ def merge_new_readings(spark: SparkSession, source_dir: str, buckets=None) -> Da
     name = f"{MERGED_READINGS}_{storage.input_key(source_dir)}_{buckets}b"
     table = merged_table(spark, name, storage.table_path(spark, name), buckets)
     for day in arrival_days(raw):
-        merge_day(spark, raw, day, table, buckets)
+        merge_day(spark, raw, day, table)
     return spark.table(table).select(*schemas.MEASUREMENTS.fieldNames())
 
 

@@ -56,9 +56,9 @@ def test_merge_rounds_equal_deduplication_and_replay_inserts_nothing(spark):
     table = I.merged_table(spark, name, storage.table_path(spark, name), 4)
     days = I.arrival_days(raw)
     for day in days:
-        I.merge_day(spark, raw, day, table, 4)
+        I.merge_day(spark, raw, day, table)
     cols = list(schemas.MEASUREMENTS.fieldNames())
     merged = spark_rows(spark.table(table), cols)
-    I.merge_day(spark, raw, days[2], table, 4)
+    I.merge_day(spark, raw, days[2], table)
     assert spark_rows(spark.table(table), cols) == merged
     assert merged == spark_rows(readings.deduplicate_lines(raw), cols)
