@@ -18,11 +18,14 @@ MODULES = (tables, analytics, readings, stations, metrics, uploads, incremental)
 
 
 def _is_job(module, name: str) -> bool:
-    """A job is a public function of the module taking (spark, source_dir)."""
+    """A job is a public function of the module taking (spark, source_dir)
+    and returning a DataFrame."""
     job = getattr(module, name, None)
     if name.startswith("_") or not inspect.isfunction(job) or job.__module__ != module.__name__:
         return False
-    return list(inspect.signature(job).parameters)[:2] == ["spark", "source_dir"]
+    signature = inspect.signature(job)
+    returns = signature.return_annotation
+    return list(signature.parameters)[:2] == ["spark", "source_dir"] and getattr(returns, "__name__", returns) == "DataFrame"
 
 
 def find_job(name: str):
