@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airq import schemas
+from airq.operators.mapping import apply_mapping
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -90,4 +91,4 @@ def read_countries_csv(spark: SparkSession, path: str) -> DataFrame:
     """Scan the delivered country list, renaming its headers to column names."""
     header_schema = T.StructType([T.StructField(h, T.StringType()) for h, _ in schemas.COUNTRY_CSV_HEADERS])
     df = spark.read.schema(header_schema).options(**CSV_OPTIONS).csv(path)
-    return df.select([F.col(f"`{h}`").alias(c) for h, c in schemas.COUNTRY_CSV_HEADERS])
+    return apply_mapping(df, [(h, c, "string") for h, c in schemas.COUNTRY_CSV_HEADERS])
