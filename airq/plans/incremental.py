@@ -17,6 +17,7 @@ inserts nothing.
 """
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,6 +83,23 @@ STAGED_SCHEMA = T.StructType(
 )
 
 
+DATE_FOLDERS = re.compile(r"/year=([^/]+)/month=([^/]+)/day=([^/]+)/")
+
+
+def staged_dates(spark: SparkSession, staged_path: str, day: dt.date) -> list:
+    """Local dates staged for arrival day `day`, read from the partition
+    folders of its files (a file listing, no scan)."""
+    folder = f"{staged_path}/arrival_day={day.isoformat()}"
+    if not storage.path_exists(spark, folder):
+        return []
+    dates = set()
+    for name in spark.read.parquet(folder).inputFiles():
+        match = DATE_FOLDERS.search(name)
+        if match:
+            dates.add(tuple(None if v == "__HIVE_DEFAULT_PARTITION__" else int(v) for v in match.groups()))
+    return sorted(dates, key=repr)
+
+
 def rebuild_day(spark: SparkSession, raw: DataFrame, day: dt.date, staged_path: str, table_path: str) -> list:
     """One round: stage the day's rows, then rebuild the local dates they touch
     from every staged file, that is every file received so far.  Replaying
@@ -94,12 +112,12 @@ def rebuild_day(spark: SparkSession, raw: DataFrame, day: dt.date, staged_path:
         F.month(wall).alias("month"),
         F.dayofmonth(wall).alias("day"),
     )
-    touched = [(r.year, r.month, r.day) for r in todays.select("year", "month", "day").distinct().collect()]
-    if not touched:
-        return touched
     files.write_partitioned(
         todays, staged_path, keys=("arrival_day", "year", "month", "day"), mode="replace_partitions"
     )
+    touched = staged_dates(spark, staged_path, day)
+    if not touched:
+        return touched
     patterns = [
         f"arrival_day=*/year={_partition_value(y)}/month={_partition_value(m)}/day={_partition_value(d)}"
         for y, m, d in touched
