@@ -29,6 +29,7 @@ def _is_job(module, name: str) -> bool:
 
 
 def find_job(name: str):
+    """The job function called `name`, or None."""
     for module in MODULES:
         if _is_job(module, name):
             return getattr(module, name)
@@ -36,10 +37,12 @@ def find_job(name: str):
 
 
 def job_names():
+    """Names of all jobs, sorted."""
     return sorted({name for module in MODULES for name in dir(module) if _is_job(module, name)})
 
 
 def main(argv=None) -> int:
+    """Run the command line; returns the exit status."""
     parser = argparse.ArgumentParser(prog="python -m airq", description="Run an airq job.")
     parser.add_argument("job", help="job name, or 'list'")
     parser.add_argument("source_dir", nargs="?", help="folder of input tables (<name>.parquet)")

@@ -41,6 +41,7 @@ def windowed_stats(points: DataFrame, period: str = "60 seconds") -> DataFrame:
 
 
 def function_points(metrics: DataFrame) -> DataFrame:
+    """Metric points of the helper functions."""
     return metrics.filter(F.col("namespace") == "functions")
 
 

@@ -42,6 +42,7 @@ def is_trigger(key) -> F.Column:
 
 
 def triggering_records(events: DataFrame) -> DataFrame:
+    """First records of readable notifications whose key triggers processing."""
     return first_records(events).filter(is_trigger("object_key"))
 
 

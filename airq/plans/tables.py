@@ -39,6 +39,7 @@ AIR_INDEX_DATASET = "country_air_index_dataset"
 
 
 def read_stored(spark: SparkSession, name: str, schema=None) -> DataFrame:
+    """Read a stored table by name, with its declared schema when given."""
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(stored_path(spark, name))
 
@@ -48,16 +49,19 @@ OUTCOME_PATHS = {CLEAN_TABLE: "readings/outcome=clean", REJECT_TABLE: "readings/
 
 
 def stored_path(spark: SparkSession, name: str) -> str:
+    """Folder of a stored table; the clean and reject tables share one parent."""
     return storage.table_path(spark, OUTCOME_PATHS.get(name, name))
 
 
 def write_clean_table(spark: SparkSession, raw: DataFrame) -> str:
+    """Replace the clean table with the clean rows of `raw`; returns its folder."""
     path = stored_path(spark, CLEAN_TABLE)
     files.write_partitioned(readings.clean(raw), path, mode="overwrite")
     return path
 
 
 def write_reject_table(spark: SparkSession, raw: DataFrame) -> str:
+    """Replace the reject table with the rejected rows of `raw`; returns its folder."""
     path = stored_path(spark, REJECT_TABLE)
     files.write_partitioned(readings.incoherent(raw), path, mode="overwrite")
     return path
@@ -79,12 +83,14 @@ def write_clean_and_reject_tables(spark: SparkSession, raw: DataFrame):
 
 
 def write_country_table(spark: SparkSession, countries: DataFrame) -> str:
+    """Replace the country snapshot; returns its folder."""
     path = storage.table_path(spark, COUNTRY_TABLE)
     files.write_snapshot(enrich.country_dimension(countries), path)
     return path
 
 
 def write_curated_table(spark: SparkSession, clean_rows: DataFrame, countries: DataFrame) -> str:
+    """Replace the curated table with `clean_rows` joined to their countries; returns its folder."""
     path = storage.table_path(spark, CURATED_TABLE)
     files.write_partitioned(enrich.curate(clean_rows, countries), path, mode="overwrite")
     return path

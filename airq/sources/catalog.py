@@ -14,6 +14,7 @@ from airq.sources.tables import CSV_OPTIONS
 
 
 def qualified(name: str) -> str:
+    """The table name in the `airq` database unless already qualified."""
     return name if "." in name else f"{DATABASE}.{name}"
 
 

@@ -32,6 +32,7 @@ def output_root(spark: SparkSession) -> str:
 
 
 def table_path(spark: SparkSession, name: str) -> str:
+    """Folder of the table `name` under the output root."""
     return f"{output_root(spark)}/{name}"
 
 
@@ -49,6 +50,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def checkpoint_path(spark: SparkSession, name: str) -> str:
+    """Checkpoint folder of the job `name` under the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/airq/{name}"
 
 

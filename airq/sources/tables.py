@@ -40,18 +40,22 @@ def read_measurements(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def read_countries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The country list of the input folder."""
     return read_table(spark, source_dir, "countries")
 
 
 def read_gas_factors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The gas conversion table of the input folder."""
     return read_table(spark, source_dir, "gas_factors")
 
 
 def read_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The operational metric points of the input folder."""
     return read_table(spark, source_dir, "metrics")
 
 
 def read_upload_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The upload notifications of the input folder."""
     return read_table(spark, source_dir, "upload_events")
 
 

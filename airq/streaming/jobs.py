@@ -44,10 +44,12 @@ def start_incoherent(readings_stream: DataFrame, path: str, checkpoint: str, **k
 
 
 def curated_result(spark: SparkSession, path: str) -> DataFrame:
+    """The curated rows the ingest stream has written so far."""
     return spark.read.schema(schemas.CURATED_TABLE).parquet(path).select(*schemas.CURATED_COLUMNS)
 
 
 def reject_result(spark: SparkSession, path: str) -> DataFrame:
+    """The rejected rows the reject stream has written so far."""
     return spark.read.schema(schemas.CLEAN_TABLE).parquet(path).select(*schemas.CLEAN_COLUMNS)
 
 
@@ -80,16 +82,19 @@ def hourly_max(raw: DataFrame) -> DataFrame:
 
 
 def start_city_hourly_max(readings_stream: DataFrame, path: str, checkpoint: str, **kw):
+    """Keep hourly maxima per city as reading files arrive."""
     return partials.start(readings_stream, hourly_max, path, checkpoint, **kw)
 
 
 def merge_hourly(parts: DataFrame) -> DataFrame:
+    """Merge hourly-maximum partials into one row per city and hour."""
     return parts.groupBy(*HOURLY_KEYS).agg(
         F.max("pm25_max").alias("pm25_max"), F.max("co_max").alias("co_max"), F.max("so2_max").alias("so2_max")
     )
 
 
 def city_hourly_max_result(spark: SparkSession, path: str) -> DataFrame:
+    """Current hourly maxima per city."""
     return merge_hourly(partials.read(spark, path, HOURLY_PARTIAL))
 
 
@@ -110,6 +115,7 @@ WINDOW_PARTIAL = T.StructType(
 
 
 def minute_partials(points: DataFrame) -> DataFrame:
+    """One-minute partial statistics of the function metrics of a batch."""
     rows = metrics.function_points(points)
     return rows.groupBy("entity", "metric", F.window("ts", "60 seconds").alias("w")).agg(
         F.count(F.lit(1)).alias("points"),
@@ -123,10 +129,12 @@ def minute_partials(points: DataFrame) -> DataFrame:
 
 
 def start_metric_windows(metrics_stream: DataFrame, path: str, checkpoint: str, **kw):
+    """Keep one-minute statistics of function metrics as points arrive."""
     return partials.start(metrics_stream, minute_partials, path, checkpoint, **kw)
 
 
 def merge_minutes(parts: DataFrame) -> DataFrame:
+    """Merge one-minute partials into one row per function, metric and minute."""
     return parts.groupBy("entity", "metric", "window_start", "window_end").agg(
         F.sum("points").alias("points"),
         F.sum("sum_value").alias("sum_value"),
@@ -136,6 +144,7 @@ def merge_minutes(parts: DataFrame) -> DataFrame:
 
 
 def metric_windows_result(spark: SparkSession, path: str) -> DataFrame:
+    """Current one-minute statistics with their means."""
     merged = merge_minutes(partials.read(spark, path, WINDOW_PARTIAL))
     return merged.select(
         "entity", "metric", "window_start", "window_end", "points", "sum_value", "max_value",
@@ -157,20 +166,24 @@ PERIOD_PARTIAL = T.StructType(
 
 
 def start_threshold_alarms(metrics_stream: DataFrame, path: str, checkpoint: str, **kw):
+    """Keep five-minute sums of the alarm metrics as points arrive."""
     return partials.start(metrics_stream, metrics.period_sums, path, checkpoint, **kw)
 
 
 def merge_periods(parts: DataFrame) -> DataFrame:
+    """Merge period-sum partials into one row per entity, metric and period."""
     return parts.groupBy("entity", "metric", "period_start", "period_end").agg(
         F.sum("period_sum").alias("period_sum")
     )
 
 
 def period_sums_result(spark: SparkSession, path: str) -> DataFrame:
+    """Current five-minute sums of the alarm metrics."""
     return merge_periods(partials.read(spark, path, PERIOD_PARTIAL))
 
 
 def threshold_alarms_result(spark: SparkSession, path: str) -> DataFrame:
+    """Periods in which an alarm rule fires, from the current sums."""
     return metrics.threshold_alarms(period_sums_result(spark, path))
 
 
@@ -207,12 +220,14 @@ def start_new_files(events_stream: DataFrame, path: str, checkpoint: str, availa
 
 
 def merge_triggers(parts: DataFrame) -> DataFrame:
+    """Merge delivery-count partials into one row per triggering key."""
     return parts.groupBy("bucket", "object_key").agg(
         F.min("first_received_at").alias("first_received_at"), F.sum("deliveries").alias("deliveries")
     )
 
 
 def upload_triggers_result(spark: SparkSession, path: str) -> DataFrame:
+    """Current triggering keys with first delivery and delivery count."""
     return merge_triggers(partials.read(spark, path, TRIGGER_PARTIAL))
 
 
@@ -235,30 +250,35 @@ def compact_partials(spark: SparkSession, path: str, kind: str) -> int:
 
 
 def run_ingest(spark, landing, countries, path, checkpoint, max_files_per_trigger=None) -> DataFrame:
+    """Ingest everything that has landed into the curated table; returns its rows."""
     stream = readings_stream(spark, landing, max_files_per_trigger)
     start_ingest(stream, countries, path, checkpoint).awaitTermination()
     return curated_result(spark, path)
 
 
 def run_incoherent(spark, landing, path, checkpoint, max_files_per_trigger=None) -> DataFrame:
+    """Append everything that has landed to the reject table; returns its rows."""
     stream = readings_stream(spark, landing, max_files_per_trigger)
     start_incoherent(stream, path, checkpoint).awaitTermination()
     return reject_result(spark, path)
 
 
 def run_city_hourly_max(spark, landing, path, checkpoint, max_files_per_trigger=None) -> DataFrame:
+    """Process everything that has landed; returns the hourly maxima."""
     stream = readings_stream(spark, landing, max_files_per_trigger)
     start_city_hourly_max(stream, path, checkpoint).awaitTermination()
     return city_hourly_max_result(spark, path)
 
 
 def run_metric_windows(spark, landing, path, checkpoint, max_files_per_trigger=None) -> DataFrame:
+    """Process every landed metric file; returns the one-minute statistics."""
     stream = table_stream(spark, landing, "metrics", max_files_per_trigger)
     start_metric_windows(stream, path, checkpoint).awaitTermination()
     return metric_windows_result(spark, path)
 
 
 def run_threshold_alarms(spark, landing, path, checkpoint, max_files_per_trigger=None) -> DataFrame:
+    """Process every landed metric file; returns the firing periods."""
     stream = table_stream(spark, landing, "metrics", max_files_per_trigger)
     start_threshold_alarms(stream, path, checkpoint).awaitTermination()
     return threshold_alarms_result(spark, path)
@@ -276,4 +296,5 @@ def run_upload_triggers(spark, landing, path, checkpoint, max_files_per_trigger=
 
 
 def new_files_result(spark: SparkSession, path: str) -> DataFrame:
+    """Triggering keys emitted once each by the new-file stream."""
     return spark.read.parquet(path + "/new_files")

@@ -24,6 +24,7 @@ GENERATION_PATTERN = re.compile(r"/_compacted/upto=(\d+)/")
 
 
 def write_partial(batch: DataFrame, batch_id: int, path: str, aggregate) -> None:
+    """Store the partial aggregate of one micro-batch, replacing any earlier copy."""
     aggregate(batch).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
