@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airq.llm.bitset import bit_set, may_hold
 from airq.llm.lineage import cut
 from airq.llm.wordhash import Words, mix, sequences, slices, words
 from airq.operators.enrich import sized_broadcast
@@ -29,7 +30,6 @@ from airq.operators.enrich import sized_broadcast
 SEQUENCE = 5
 NEIGHBOURS = 6
 PASSAGE = SEQUENCE + NEIGHBOURS - 1
-FILTER_BITS = 24
 _SHORT = np.uint64(0x5BD1E995C3B2AE35)
 _HIT = "array<struct<fingerprint:bigint,at:int,length:int,before:array<bigint>,after:array<bigint>>>"
 
@@ -95,21 +95,17 @@ def _document_hits(bits: np.ndarray, lengths: list[int]):
     `lengths` are the sequence lengths with which short items are looked up.
     """
 
-    def known(hashes: np.ndarray) -> np.ndarray:
-        places = hashes >> np.uint64(64 - FILTER_BITS)
-        return (bits[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8)) & 1 == 1
-
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             found = words(batch.column("text"))
             at = _winnowed(found)
             hashes = sequences(found, SEQUENCE)[0][at]
-            keep = known(hashes)
+            keep = may_hold(bits, hashes)
             places, sizes, prints = [at[keep]], [np.full(keep.sum(), SEQUENCE)], [hashes[keep]]
             for n in lengths:
                 hashes, whole = sequences(found, n)
                 hashes = mix(hashes ^ _SHORT)
-                at = np.flatnonzero(whole & known(hashes))
+                at = np.flatnonzero(whole & may_hold(bits, hashes))
                 places.append(at)
                 sizes.append(np.full(len(at), n))
                 prints.append(hashes[at])
@@ -140,12 +136,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, keep: list[str]) -> Dat
         .select("item_id", "item_words", F.inline("hits"))
         .select("item_id", "item_words", "fingerprint", F.col("length").alias("item_length"), F.col("before").alias("item_before"), F.col("after").alias("item_after"))
     )
-    # At most 2**FILTER_BITS / 8 rows, whatever the size of the benchmark.
-    places = items.select(F.shiftrightunsigned("fingerprint", 64 - FILTER_BITS).alias("place"))
-    filled = places.groupBy(F.shiftright("place", 3)).agg(F.bit_or(F.expr("shiftleft(1, cast(place & 7 as int))")))
-    bits = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
-    for byte, value in filled.collect():
-        bits[byte] = value
+    bits = bit_set(items.select("fingerprint"))
     lengths = sorted(r[0] for r in items.where(F.col("item_words") < PASSAGE).select("item_length").distinct().collect())
 
     kinds = dict(docs.dtypes)
