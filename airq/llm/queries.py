@@ -4,10 +4,14 @@ Each query takes `(spark, source)`, where `source` is a folder of tables stored
 as `<name>.parquet`, and returns one row per document or page.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airq.llm import decontamination, languages, lines, mixing, similarity
+from airq.llm import archives, decontamination, extraction, languages, lines, mixing, repeats, secrets, similarity
+from airq.llm.lineage import cut
+from airq.sources.storage import checkpoint_root
 
 
 def _table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -43,3 +47,41 @@ def document_languages(spark: SparkSession, source: str) -> DataFrame:
     """The language of each document from its text, declared language and source."""
     found = languages.identified(_table(spark, source, "documents").select("doc_id", "text", "lang", "source"))
     return found.select("doc_id", "language", "confidence", (F.col("language") != languages.UNKNOWN).alias("accepted"))
+
+
+def page_archives(spark: SparkSession, source: str) -> DataFrame:
+    """Write all pages to WARC archives, read them back, and describe each page's record and payload."""
+    path = f"{checkpoint_root(spark)}/archives/{uuid.uuid4().hex}"
+    archives.write_archives(_table(spark, source, "pages"), path)
+    records = archives.read_archives(spark, path).select(
+        "page_id", "record_type", "digest", F.octet_length("payload").cast("long").alias("bytes"), archives.payload_digest(F.col("payload")).alias("found")
+    )
+    records = cut(records)
+    responses = records.where("record_type = 'response'").groupBy(F.col("found").alias("digest")).agg(F.min("page_id").alias("first"), F.first("bytes").alias("payload_bytes"))
+    revisits = records.where("record_type = 'revisit'").select("page_id", "record_type", "digest").join(responses, "digest", "left")
+    own = records.where("record_type = 'response'")
+    return own.select(
+        "page_id", F.col("bytes").alias("payload_bytes"), F.col("found").alias("payload_digest"), "record_type", F.lit(None).cast("long").alias("refers_to")
+    ).unionByName(revisits.select("page_id", "payload_bytes", F.col("digest").alias("payload_digest"), "record_type", F.col("first").alias("refers_to")))
+
+
+def secret_spans(spark: SparkSession, source: str) -> DataFrame:
+    """The secrets in each document, by form, and where they are."""
+    found = secrets.with_secrets(_table(spark, source, "documents"), ["doc_id"])
+    of = lambda kind: F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    base = F.filter("spans", lambda s: s.kind != "random")
+    return found.select("doc_id", of("assign"), of("access"), of("hex"), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def page_main_text(spark: SparkSession, source: str) -> DataFrame:
+    """The article of each page."""
+    found = extraction.with_main_text(_table(spark, source, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
+    """Each document without passages of 200 bytes and more that also occur elsewhere."""
+    kept = repeats.without_repeats(_table(spark, source, "documents").select("doc_id", "text"))
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return kept.select("doc_id", n_bytes.alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
