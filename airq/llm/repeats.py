@@ -1,15 +1,15 @@
 """Removing byte passages that occur more than once in a corpus.
 
 A byte goes when it lies in a string of `LENGTH` bytes that also starts somewhere
-else, in the same text or another.  Every such string has an anchor: of the 100
-places where it may lie, the one where the next 16 bytes have the smallest hash.
-Equal strings have equal anchors, so only strings at anchors with equal
-surroundings need to be compared:
+else, in the same text or another.  Every such string has an anchor: of the first
+64 places in it, the one where the next 16 bytes have the smallest hash.  Equal
+strings lie equally around equal anchors, so only these need to be compared:
 
-1. for each anchor, the hash of the bytes that all its strings share, and of the
-   whole span that they cover, are grouped; most anchors are alone and drop out;
-2. where all spans of a group are equal, all their strings repeat;
-3. where they differ, as at the ends of a shared passage, each string is counted.
+1. the strings around an anchor are taken together, and the bytes that all of them
+   share are grouped by hash; what is alone drops out, which is most of a corpus;
+2. where the whole spans that they cover are equal as well, all of them repeat;
+3. where spans differ, as at the ends of a shared passage, the strings are split
+   into eight parts, which go through the same steps, down to single strings.
 
 Cases: texts are UTF-8 bytes and null is empty; a text shorter than `LENGTH`
 never loses anything; matches don't cross texts; copies of a text lose the same.
@@ -29,7 +29,9 @@ from airq.llm.lineage import cut
 from airq.llm.wordhash import mix, powers, slices, text_bytes
 
 LENGTH = 200
-PLACES = 100
+#: How many neighbouring strings are compared together, step by step.
+CELLS = (64, 8, 1)
+PLACES = CELLS[0]
 GRAM = 16
 _VALUES = np.random.default_rng(5).integers(1, 1 << 63, 256, dtype=np.uint64)
 _PLACE_BITS = np.uint64((1 << 32) - 1)
@@ -41,9 +43,7 @@ class Anchors(NamedTuple):
 
     first: np.ndarray
     last: np.ndarray
-    shared: np.ndarray
-    span: np.ndarray
-    row: np.ndarray
+    at: np.ndarray
     offsets: np.ndarray
     sums: np.ndarray
 
@@ -59,7 +59,7 @@ def _anchors(texts: pa.Array) -> Anchors:
     np.cumsum(_VALUES[data] * up[: len(data)], out=sums[1:])
     none = np.zeros(0, np.int64)
     if len(data) < LENGTH:
-        return Anchors(none, none, none.view(np.uint64), none.view(np.uint64), none, offsets, sums)
+        return Anchors(none, none, none, offsets, sums)
     starts = np.arange(len(data) - GRAM + 1)
     least = (_hash(sums, starts, GRAM) & ~_PLACE_BITS) | starts.astype(np.uint64)
     width = 1
@@ -73,42 +73,60 @@ def _anchors(texts: pa.Array) -> Anchors:
     np.add.at(fits, offsets[long + 1] - LENGTH + 1, -1)
     valid = np.flatnonzero(np.cumsum(fits[: len(data)], dtype=np.int8) > 0)
     if not len(valid):
-        return Anchors(none, none, none.view(np.uint64), none.view(np.uint64), none, offsets, sums)
+        return Anchors(none, none, none, offsets, sums)
     anchor = (least[valid] & _PLACE_BITS).astype(np.int64)
     new = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
     first, last, at = valid[new], valid[np.concatenate([new[1:], [len(valid)]]) - 1], anchor[new]
-    row = np.searchsorted(offsets, first, side="right") - 1
-    return Anchors(first, last, _hash(sums, at, LENGTH - PLACES + 1), _hash(sums, first, last - first + LENGTH), row, offsets, sums)
+    return Anchors(first, last, at, offsets, sums)
 
 
-def _surroundings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text"):
-        found = _anchors(batch.column("text"))
-        yield pa.RecordBatch.from_pydict({"shared": pa.array(found.shared.view(np.int64)), "span": pa.array(found.span.view(np.int64))})
+def _compared(found: Anchors, differing: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each size of cell: the first and last string of each, the hash of their shared bytes, and that of their span.
 
+    A cell is split further where its shared bytes may be in the set of its size in `differing`.
+    """
+    anchor, cell = np.arange(len(found.at)), np.zeros(len(found.at), np.int64)
+    for level, size in enumerate(CELLS):
+        nearest = found.at[anchor] - cell * size
+        first, last = np.maximum(found.first[anchor], nearest - size + 1), np.minimum(found.last[anchor], nearest)
+        filled = first <= last
+        anchor, cell, nearest, first, last = anchor[filled], cell[filled], nearest[filled], first[filled], last[filled]
+        shared = mix(_hash(found.sums, nearest, LENGTH - size + 1) + np.uint64(level))
+        yield first, last, shared, _hash(found.sums, first, last - first + LENGTH)
+        if level == len(differing):
+            return
+        split = may_hold(differing[level], shared)
+        parts = size // CELLS[level + 1]
+        anchor, cell = np.repeat(anchor[split], parts), (cell[split][:, None] * parts + np.arange(parts)).ravel()
+
+
+def _surroundings(differing: list[np.ndarray]):
+    """A function for `mapInArrow` with the hashes of all cells of the next size."""
 
-def _candidates(repeated: np.ndarray, differing: np.ndarray):
-    """A function for `mapInArrow`: the runs that may repeat as a whole, and the single strings to count.
+    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            *_, (_, _, shared, span) = _compared(_anchors(batch.column("text")), differing)
+            yield pa.RecordBatch.from_pydict({"shared": pa.array(shared.view(np.int64)), "span": pa.array(span.view(np.int64))})
 
-    For a run, `hash` is that of the shared bytes and `single` is false.
-    """
+    return find
+
+
+def _candidates(repeated: np.ndarray, differing: list[np.ndarray]):
+    """A function for `mapInArrow` with the spans of the cells that may repeat as a whole."""
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             found = _anchors(batch.column("text"))
-            whole = np.flatnonzero(may_hold(repeated, found.shared))
-            apart = np.flatnonzero(may_hold(differing, found.shared))
-            sizes = found.last[apart] - found.first[apart] + 1
-            strings = np.repeat(found.first[apart] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-            row = np.concatenate([found.row[whole], np.repeat(found.row[apart], sizes)]).astype(np.int64)
-            hashes = np.concatenate([found.shared[whole], _hash(found.sums, strings, LENGTH)])
-            yield pa.RecordBatch.from_pydict({
-                "of": batch.column("of").take(pa.array(row)),
-                "hash": pa.array(hashes.view(np.int64)),
-                "single": pa.array(np.arange(len(row)) >= len(whole)),
-                "start": pa.array(np.concatenate([found.first[whole], strings]) - found.offsets[row]),
-                "end": pa.array(np.concatenate([found.last[whole], strings]) + LENGTH - found.offsets[row]),
-            })
+            for first, last, shared, _ in _compared(found, differing):
+                kept = may_hold(repeated, shared)
+                first, last = first[kept], last[kept]
+                row = np.searchsorted(found.offsets, first, side="right") - 1
+                yield pa.RecordBatch.from_pydict({
+                    "of": batch.column("of").take(pa.array(row)),
+                    "hash": pa.array(shared[kept].view(np.int64)),
+                    "start": pa.array((first - found.offsets[row]).astype(np.int32)),
+                    "end": pa.array((last + LENGTH - found.offsets[row]).astype(np.int32)),
+                })
 
     return find
 
@@ -137,17 +155,20 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
 
     Spans may overlap.
     """
-    groups = cut(
-        texts.select("text").mapInArrow(_surroundings, "shared bigint, span bigint").groupBy("shared")
-        .agg(F.count(F.lit(1)).alias("n"), F.min("span").alias("a"), F.max("span").alias("b")).where("n > 1")
-        .select(F.col("shared").alias("hash"), F.expr("a <> b").alias("differ"))
-    )
-    find = _candidates(bit_set(groups.where("not differ").select("hash")), bit_set(groups.where("differ").select("hash")))
-    found = cut(texts.select("text", "of").mapInArrow(find, "of bigint, hash bigint, single boolean, start bigint, end bigint"))
-    whole = found.where("not single").join(groups.where("not differ"), "hash", "left_semi")
-    counted = found.where("single").groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    single = found.where("single").join(counted, "hash", "left_semi")
-    return whole.unionByName(single).select("of", "start", "end").distinct()
+    repeated, differing = None, []
+    for size in CELLS:
+        groups = cut(
+            texts.select("text").mapInArrow(_surroundings(differing), "shared bigint, span bigint").groupBy("shared")
+            .agg(F.count(F.lit(1)).alias("n"), F.min("span").alias("a"), F.max("span").alias("b")).where("n > 1")
+            .select(F.col("shared").alias("hash"), F.expr("a <> b").alias("differ"))
+        )
+        if size > 1:
+            differing.append(bit_set(groups.where("differ").select("hash")))
+        whole = groups.where("not differ").select("hash")
+        repeated = repeated.unionByName(whole) if repeated else whole
+    find = _candidates(bit_set(repeated), differing)
+    found = texts.select("text", "of").mapInArrow(find, "of bigint, hash bigint, start int, end int")
+    return found.join(repeated, "hash", "left_semi").select("of", "start", "end").distinct()
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
