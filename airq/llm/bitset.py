@@ -12,17 +12,17 @@ from pyspark.sql import functions as F
 BITS = 24
 
 
-def bit_set(hashes: DataFrame) -> np.ndarray:
-    """The bits of the one column of `hashes`; at most 2**BITS / 64 rows reach the driver."""
-    place = F.shiftrightunsigned(F.col(hashes.columns[0]), 64 - BITS)
+def bit_set(hashes: DataFrame, bits: int = BITS) -> np.ndarray:
+    """2**bits bits for the one column of `hashes`; at most 2**bits / 64 rows reach the driver."""
+    place = F.shiftrightunsigned(F.col(hashes.columns[0]), 64 - bits)
     places = hashes.select(place.alias("place"))
     words = places.groupBy(F.shiftright("place", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits")).toArrow()
-    out = np.zeros(1 << (BITS - 6), np.int64)
+    out = np.zeros(1 << (bits - 6), np.int64)
     out[words.column("word").to_numpy()] = words.column("bits").to_numpy()
     return out.view(np.uint64)
 
 
 def may_hold(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """For each of `hashes` (uint64): whether it may be in the set."""
-    places = hashes >> np.uint64(64 - BITS)
+    places = hashes >> np.uint64(64 - 6 - (len(bits).bit_length() - 1))
     return (bits[places >> np.uint64(6)] >> (places & np.uint64(63))) & np.uint64(1) == 1

@@ -33,6 +33,7 @@ LENGTH = 200
 CELLS = (64, 8, 1)
 PLACES = CELLS[0]
 GRAM = 16
+FILTER_BITS = 27
 _VALUES = np.random.default_rng(5).integers(1, 1 << 63, 256, dtype=np.uint64)
 _PLACE_BITS = np.uint64((1 << 32) - 1)
 RESULT = T.StructType().add("n_removed", T.LongType()).add("n_spans", T.LongType()).add("kept", T.BinaryType())
@@ -106,7 +107,7 @@ def _surroundings(differing: list[np.ndarray]):
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             *_, (_, _, shared, span) = _compared(_anchors(batch.column("text")), differing)
-            yield pa.RecordBatch.from_pydict({"shared": pa.array(shared.view(np.int64)), "span": pa.array(span.view(np.int64))})
+            yield pa.RecordBatch.from_pydict({"shared": pa.array(shared.view(np.int64)), "span": pa.array((span >> np.uint64(32)).astype(np.uint32).view(np.int32))})
 
     return find
 
@@ -158,15 +159,15 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     repeated, differing = None, []
     for size in CELLS:
         groups = cut(
-            texts.select("text").mapInArrow(_surroundings(differing), "shared bigint, span bigint").groupBy("shared")
+            texts.select("text").mapInArrow(_surroundings(differing), "shared bigint, span int").groupBy("shared")
             .agg(F.count(F.lit(1)).alias("n"), F.min("span").alias("a"), F.max("span").alias("b")).where("n > 1")
             .select(F.col("shared").alias("hash"), F.expr("a <> b").alias("differ"))
         )
         if size > 1:
-            differing.append(bit_set(groups.where("differ").select("hash")))
+            differing.append(bit_set(groups.where("differ").select("hash"), FILTER_BITS))
         whole = groups.where("not differ").select("hash")
         repeated = repeated.unionByName(whole) if repeated else whole
-    find = _candidates(bit_set(repeated), differing)
+    find = _candidates(bit_set(repeated, FILTER_BITS), differing)
     found = texts.select("text", "of").mapInArrow(find, "of bigint, hash bigint, start int, end int")
     return found.join(repeated, "hash", "left_semi").select("of", "start", "end").distinct()
 
