@@ -13,6 +13,7 @@ on the session time zone and without raising on bad input:
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from airq import schemas
 from airq.settings import MICROGRAMS_PER_CUBIC_METRE, PPM_FACTORS, TRACKED_POLLUTANTS
@@ -77,10 +78,22 @@ def seconds_of_wall(wall) -> Column:
     )
 
 
+def strict_json(text, kind) -> Column:
+    """Text parsed as JSON of type `kind`; null unless all of it is valid JSON.
+
+    The text is parsed as a field in front of a marker, which is only found
+    when the text ends where its JSON value ends.
+    """
+    whole = T.StructType().add("value", kind).add("end", T.IntegerType())
+    wrapped = F.concat(F.lit('{"value":'), _col(text), F.lit(',"end":1}'))
+    parsed = F.from_json(wrapped, whole, {"allowSingleQuotes": "false"})
+    return F.when(parsed["end"] == 1, parsed["value"])
+
+
 def attribution(text) -> Column:
     """Attribution text parsed as a JSON list of {name, url}; null when invalid."""
     t = _col(text)
-    return F.when(F.ltrim(t).startswith("["), F.from_json(t, schemas.ATTRIBUTION_TYPE))
+    return F.when(F.ltrim(t).startswith("["), strict_json(t, schemas.ATTRIBUTION_TYPE))
 
 
 def folder_date(path) -> Column:

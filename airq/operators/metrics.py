@@ -8,8 +8,6 @@ and the N - 1 periods just before it all breach.  Periods without points do
 not breach, so adjacency is tested on time, not on row order.
 """
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,10 +45,10 @@ def function_points(metrics: DataFrame) -> DataFrame:
 
 def recent(points: DataFrame, days: int = 7) -> DataFrame:
     """Points no older than `days` before the latest point."""
-    latest = points.agg(F.max("ts")).first()[0]
+    latest = points.agg(F.unix_micros(F.max("ts"))).first()[0]
     if latest is None:
         return points.limit(0)
-    return points.filter(F.col("ts") >= F.lit(latest - dt.timedelta(days=days)))
+    return points.filter(F.col("ts") >= F.timestamp_micros(F.lit(latest - days * 86_400_000_000)))
 
 
 def job_rollup(metrics: DataFrame, names=JOB_ROLLUP_METRICS, period: str = "7 days") -> DataFrame:

@@ -36,8 +36,12 @@ EXACT_MEAN_TYPE = "decimal(38,18)"
 def rounded_mean(column: str, digits: int = 6):
     """Mean of `column` rounded half-up to `digits`, computed in exact decimal
     arithmetic so that the order of summation cannot move a value across a
-    rounding boundary."""
-    return F.round(F.avg(F.col(column).cast(EXACT_MEAN_TYPE)), digits).cast("double")
+    rounding boundary.  Groups with a value or sum beyond the decimal range are averaged
+    as doubles."""
+    value = F.col(column)
+    exact = value.try_cast(EXACT_MEAN_TYPE)
+    mean = F.when(F.count(exact) == F.count(value), F.round(F.try_avg(exact), digits).cast("double"))
+    return F.coalesce(mean, F.round(F.avg(value), digits))
 
 
 def with_hour(wide: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ name nothing.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airq.functions.readings import strict_json
 from airq.schemas import UPLOAD_EVENT_BODY
 
 TRIGGER_PREFIX = ("ingest", "readings")
@@ -19,7 +20,7 @@ TRIGGER_SUFFIX = "csv"
 
 def first_records(events: DataFrame) -> DataFrame:
     """Bucket and key of the first record of each readable notification."""
-    parsed = F.from_json("body", UPLOAD_EVENT_BODY, {"mode": "PERMISSIVE"})
+    parsed = strict_json("body", UPLOAD_EVENT_BODY)
     first = F.try_element_at(parsed["Records"], F.lit(1))
     return events.select(
         "message_id",

@@ -7,14 +7,16 @@
 * exports of a view to CSV, published datasets, schema refresh, compaction
   and date-range reads of the curated table.
 
-A whole run replaces each table, so running a job twice leaves the same rows.
+A run writes each table to a new folder and then lets the catalog point to it, so
+running a job twice leaves the same rows, and readers of the earlier folder are
+not disturbed.
 """
 
 import datetime as dt
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from airq import schemas
 from airq.operators import enrich, readings, views
@@ -38,32 +40,42 @@ EXPORT_REPORTS = "export_reports"
 AIR_INDEX_DATASET = "country_air_index_dataset"
 
 
-def read_stored(spark: SparkSession, name: str, schema=None) -> DataFrame:
-    """Read a stored table by name, with its declared schema when given."""
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(stored_path(spark, name))
+STORED_SCHEMAS = {
+    CLEAN_TABLE: schemas.CLEAN_TABLE,
+    REJECT_TABLE: schemas.CLEAN_TABLE,
+    COUNTRY_TABLE: schemas.COUNTRIES,
+    CURATED_TABLE: schemas.CURATED_TABLE,
+}
 
 
-READINGS_TABLES = "readings"
-OUTCOME_PATHS = {CLEAN_TABLE: "readings/outcome=clean", REJECT_TABLE: "readings/outcome=reject"}
+def register(spark: SparkSession, name: str, path: str) -> str:
+    """Let the catalog entry of a stored table point to `path`; returns its name."""
+    return catalog.register_table(spark, name, path, STORED_SCHEMAS[name])
 
 
-def stored_path(spark: SparkSession, name: str) -> str:
-    """Folder of a stored table; the clean and reject tables share one parent."""
-    return storage.table_path(spark, OUTCOME_PATHS.get(name, name))
+def read_stored(spark: SparkSession, name: str) -> DataFrame:
+    """The current rows of a stored table."""
+    return read_version(spark, name, catalog.table_location(spark, name))
+
+
+def read_version(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """The rows of a stored table in the folder that one run has written."""
+    return spark.read.schema(STORED_SCHEMAS[name]).parquet(path)
 
 
 def write_clean_table(spark: SparkSession, raw: DataFrame) -> str:
-    """Replace the clean table with the clean rows of `raw`; returns its folder."""
-    path = stored_path(spark, CLEAN_TABLE)
-    files.write_partitioned(readings.clean(raw), path, mode="overwrite")
+    """Store the clean rows of `raw` as the clean table; returns its new folder."""
+    path = storage.new_version(spark, CLEAN_TABLE)
+    files.write_partitioned(readings.clean(raw), path)
+    register(spark, CLEAN_TABLE, path)
     return path
 
 
 def write_reject_table(spark: SparkSession, raw: DataFrame) -> str:
-    """Replace the reject table with the rejected rows of `raw`; returns its folder."""
-    path = stored_path(spark, REJECT_TABLE)
-    files.write_partitioned(readings.incoherent(raw), path, mode="overwrite")
+    """Store the rejected rows of `raw` as the reject table; returns its new folder."""
+    path = storage.new_version(spark, REJECT_TABLE)
+    files.write_partitioned(readings.incoherent(raw), path)
+    register(spark, REJECT_TABLE, path)
     return path
 
 
@@ -71,77 +83,93 @@ def write_clean_and_reject_tables(spark: SparkSession, raw: DataFrame):
     """Write both tables in one pass over the raw readings.
 
     They are the `outcome=clean` and `outcome=reject` folders of one table
-    partitioned by outcome and local date.
+    partitioned by outcome and local date.  Returns the folder of that table.
     """
-    files.write_partitioned(
-        readings.classified(raw),
-        storage.table_path(spark, READINGS_TABLES),
-        keys=("outcome",) + schemas.DATE_PARTITIONS,
-        mode="overwrite",
-    )
-    return stored_path(spark, CLEAN_TABLE), stored_path(spark, REJECT_TABLE)
+    path = storage.new_version(spark, "readings")
+    files.write_partitioned(readings.classified(raw), path, keys=("outcome",) + schemas.DATE_PARTITIONS)
+    return path
+
+
+def outcome_rows(spark: SparkSession, path: str, outcome: str) -> DataFrame:
+    """The rows of one outcome in a folder of clean and rejected readings."""
+    columns = T.StructType([*schemas.CLEAN_TABLE.fields, T.StructField("outcome", T.StringType())])
+    return spark.read.schema(columns).parquet(path).where(F.col("outcome") == outcome).drop("outcome")
 
 
 def write_country_table(spark: SparkSession, countries: DataFrame) -> str:
-    """Replace the country snapshot; returns its folder."""
-    path = storage.table_path(spark, COUNTRY_TABLE)
+    """Store the country snapshot; returns its new folder."""
+    path = storage.new_version(spark, COUNTRY_TABLE)
     files.write_snapshot(enrich.country_dimension(countries), path)
+    register(spark, COUNTRY_TABLE, path)
     return path
 
 
 def write_curated_table(spark: SparkSession, clean_rows: DataFrame, countries: DataFrame) -> str:
-    """Replace the curated table with `clean_rows` joined to their countries; returns its folder."""
-    path = storage.table_path(spark, CURATED_TABLE)
-    files.write_partitioned(enrich.curate(clean_rows, countries), path, mode="overwrite")
+    """Store `clean_rows` joined to their countries as the curated table; returns its new folder."""
+    path = storage.new_version(spark, CURATED_TABLE)
+    files.write_partitioned(enrich.curate(clean_rows, countries), path)
     return path
 
 
 def clean_measurements(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the clean table partitioned by local date and return its rows."""
-    write_clean_table(spark, tables.read_measurements(spark, source_dir))
-    return read_stored(spark, CLEAN_TABLE, schemas.CLEAN_TABLE)
+    return read_version(spark, CLEAN_TABLE, write_clean_table(spark, tables.read_measurements(spark, source_dir)))
 
 
 def incoherent_measurements(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the reject table partitioned by local date and return its rows."""
-    write_reject_table(spark, tables.read_measurements(spark, source_dir))
-    return read_stored(spark, REJECT_TABLE, schemas.CLEAN_TABLE)
+    return read_version(spark, REJECT_TABLE, write_reject_table(spark, tables.read_measurements(spark, source_dir)))
 
 
 def country_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace the stored country snapshot and return it."""
-    write_country_table(spark, tables.read_countries(spark, source_dir))
-    return read_stored(spark, COUNTRY_TABLE, schemas.COUNTRIES)
+    return read_version(spark, COUNTRY_TABLE, write_country_table(spark, tables.read_countries(spark, source_dir)))
 
 
 def build_curated_table(spark: SparkSession, source_dir: str) -> str:
-    """Write the curated table, register it in the catalog and return its name."""
+    """Write the curated table, register it in the catalog and return its folder."""
     clean = readings.clean(tables.read_measurements(spark, source_dir))
     path = write_curated_table(spark, clean, tables.read_countries(spark, source_dir))
-    return catalog.register_table(spark, CURATED_TABLE, path)
+    register(spark, CURATED_TABLE, path)
+    register(spark, _curated_of(source_dir), path)
+    return path
+
+
+def _curated_of(source_dir: str) -> str:
+    """The entry that keeps the curated table of one input apart from those of others."""
+    name = f"{CURATED_TABLE}_{storage.input_key(source_dir)}"
+    STORED_SCHEMAS.setdefault(name, schemas.CURATED_TABLE)
+    return name
+
+
+def stored_curated_table(spark: SparkSession, source_dir: str) -> str:
+    """The folder of the curated table of an input, which is built only if there is none yet."""
+    return catalog.table_location(spark, _curated_of(source_dir)) or build_curated_table(spark, source_dir)
 
 
 def curate_measurements(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write and register the curated fact table and return its rows."""
-    name = build_curated_table(spark, source_dir)
-    return spark.table(name).select(*schemas.CURATED_COLUMNS)
+    return read_version(spark, CURATED_TABLE, build_curated_table(spark, source_dir)).select(*schemas.CURATED_COLUMNS)
 
 
 def run_batch_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """The whole batch pipeline: clean, reject, country and curated tables,
     catalog registration and the four views.  Returns the curated rows."""
-    raw = tables.read_measurements(spark, source_dir)
-    countries = tables.read_countries(spark, source_dir)
-    clean_path, reject_path = write_clean_and_reject_tables(spark, raw)
-    country_path = write_country_table(spark, countries)
-    stored_clean = spark.read.schema(schemas.CLEAN_TABLE).parquet(clean_path)
-    curated_path = write_curated_table(spark, stored_clean, spark.read.schema(schemas.COUNTRIES).parquet(country_path))
-    catalog.register_table(spark, CLEAN_TABLE, clean_path)
-    catalog.register_table(spark, REJECT_TABLE, reject_path)
-    catalog.register_table(spark, COUNTRY_TABLE, country_path)
-    curated = catalog.register_table(spark, CURATED_TABLE, curated_path)
-    catalog.register_views(spark, curated, views.VIEWS)
-    return spark.table(curated).select(*schemas.CURATED_COLUMNS)
+    path = write_clean_and_reject_tables(spark, tables.read_measurements(spark, source_dir))
+    country_path = write_country_table(spark, tables.read_countries(spark, source_dir))
+    clean = outcome_rows(spark, path, "clean")
+    curated_path = write_curated_table(spark, clean, read_version(spark, COUNTRY_TABLE, country_path))
+    for name, outcome in ((CLEAN_TABLE, "clean"), (REJECT_TABLE, "reject")):
+        if storage.path_exists(spark, f"{path}/outcome={outcome}"):
+            register(spark, name, f"{path}/outcome={outcome}")
+        else:
+            none = storage.new_version(spark, name)
+            spark.createDataFrame([], schemas.CLEAN_TABLE).write.parquet(none)
+            register(spark, name, none)
+    for name in (CURATED_TABLE, _curated_of(source_dir)):
+        register(spark, name, curated_path)
+    catalog.register_views(spark, CURATED_TABLE, views.VIEWS)
+    return read_version(spark, CURATED_TABLE, curated_path).select(*schemas.CURATED_COLUMNS)
 
 
 def validate_raw_readings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -168,24 +196,25 @@ def export_view(spark: SparkSession, view: str, path: str):
 
 def export_view_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the daily top-cities view of the curated table to CSV and return the stored rows."""
-    curated = build_curated_table(spark, source_dir)
-    catalog.register_views(spark, curated, {"daily_top_cities": lambda df: views.daily_top_cities(df, order=False)})
+    stored_curated_table(spark, source_dir)
+    catalog.register_views(spark, _curated_of(source_dir), {"daily_top_cities": lambda df: views.daily_top_cities(df, order=False)})
     stored, _ = export_view(spark, "daily_top_cities", storage.table_path(spark, "exports/daily_top_cities"))
     return stored
 
 
 def publish_dataset(spark: SparkSession, source_dir: str, materialize: bool = True) -> DataFrame:
     """Publish the country air-index view as a named dataset, replacing any earlier one."""
-    curated = build_curated_table(spark, source_dir)
-    df = views.country_air_index(spark.table(curated), order=False)
+    curated = read_version(spark, CURATED_TABLE, stored_curated_table(spark, source_dir))
+    df = views.country_air_index(curated, order=False)
     return catalog.publish_dataset(spark, df, AIR_INDEX_DATASET, materialize)
 
 
 def refresh_curated_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh the curated table's catalog entry (new partitions and columns)
     and return one row per catalog column after the refresh."""
-    name = build_curated_table(spark, source_dir)
-    added = set(catalog.refresh_table(spark, name, storage.table_path(spark, CURATED_TABLE)))
+    path = stored_curated_table(spark, source_dir)
+    name = catalog.qualified(_curated_of(source_dir))
+    added = set(catalog.refresh_table(spark, name, path))
     rows = [
         (c.name, c.dataType, bool(c.isPartition), c.name in added)
         for c in spark.catalog.listColumns(name)
@@ -197,9 +226,9 @@ def compact_daily_partitions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rewrite the clean table with few files per date, written in parallel,
     point the catalog at the rewritten copy, and report files and rows per date."""
     source = write_clean_table(spark, tables.read_measurements(spark, source_dir))
-    target = storage.table_path(spark, f"{CLEAN_TABLE}_compacted_{int(time.time() * 1000)}")
+    target = storage.new_version(spark, CLEAN_TABLE)
     files.compact(spark, source, target)
-    catalog.register_table(spark, CLEAN_TABLE, target)
+    register(spark, CLEAN_TABLE, target)
     stored = spark.read.schema(schemas.CLEAN_TABLE).parquet(target)
     return stored.groupBy("year", "month", "day").agg(
         F.count_distinct(F.col("_metadata.file_path")).alias("files"), F.count(F.lit(1)).alias("rows")
@@ -211,8 +240,7 @@ def curated_for_dates(
 ) -> DataFrame:
     """Curated rows of the local dates from `start` to `end` inclusive, reading
     only those date partitions."""
-    build_curated_table(spark, source_dir)
-    return read_dates(spark, storage.table_path(spark, CURATED_TABLE), start, end).select(*schemas.CURATED_COLUMNS)
+    return read_dates(spark, stored_curated_table(spark, source_dir), start, end).select(*schemas.CURATED_COLUMNS)
 
 
 def read_dates(spark: SparkSession, path: str, start: str, end: str, schema=schemas.CURATED_TABLE) -> DataFrame:

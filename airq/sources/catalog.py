@@ -4,34 +4,59 @@ Tables are external Parquet tables in the `airq` database.  A refresh finds
 new date partitions and adds new columns; it never drops a column.
 """
 
+import threading
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from airq.schemas import DATE_PARTITIONS
 from airq.sources import files
-from airq.sources.storage import DATABASE
+from airq.sources.storage import DATABASE, new_version
 from airq.sources.tables import CSV_OPTIONS
 
 
+# Jobs of one session may replace the same entry at the same time.
+_entries = threading.Lock()
+
+
 def qualified(name: str) -> str:
     """The table name in the `airq` database unless already qualified."""
     return name if "." in name else f"{DATABASE}.{name}"
 
 
-def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> str:
-    """Declare the database and an external table over `path`; returns its name.
+def register_table(spark: SparkSession, name: str, path: str, schema: StructType | None = None, keys=DATE_PARTITIONS) -> str:
+    """Declare the database and an external Parquet table over `path`; returns its name.
 
-    An earlier definition of the name is replaced; the data files are kept.
+    With a `schema`, the table may be empty; those of `keys` that it has are its
+    partition columns.  An earlier definition of the name is replaced; the data
+    files are kept, so queries that have begun on them go on.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {DATABASE}")
     full = qualified(name)
-    spark.sql(f"DROP TABLE IF EXISTS {full}")
-    spark.catalog.createTable(full, path=path, source=fmt)
-    if _is_partitioned(spark, full):
-        spark.catalog.recoverPartitions(full)
+    with _entries:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {DATABASE}")
+        spark.sql(f"DROP TABLE IF EXISTS {full}")
+        if schema is None:
+            spark.catalog.createTable(full, path=path, source="parquet")
+        else:
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+            parts = [k for k in keys if k in schema.names]
+            by = f"PARTITIONED BY ({', '.join(parts)})" if parts else ""
+            location = path.replace("'", "\\'")
+            spark.sql(f"CREATE TABLE {full} ({columns}) USING parquet {by} LOCATION '{location}'")
+        if _is_partitioned(spark, full):
+            spark.catalog.recoverPartitions(full)
     return full
 
 
+def table_location(spark: SparkSession, name: str) -> str | None:
+    """The folder that the catalog has for a table; None without an entry."""
+    if not spark.catalog.tableExists(qualified(name)):
+        return None
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(name)}").where("col_name = 'Location'").collect()
+    return rows[0]["data_type"] if rows else None
+
+
 def refresh_table(spark: SparkSession, name: str, path: str) -> list:
     """Pick up new partitions and columns of the table; returns the added columns.
 
@@ -94,8 +119,8 @@ def publish_dataset(spark: SparkSession, df: DataFrame, name: str, materialize:
     """
     if materialize:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {DATABASE}")
-        full = qualified(name)
-        df.write.mode("overwrite").format("parquet").saveAsTable(full)
-        return spark.table(full)
+        path = new_version(spark, name)
+        df.write.parquet(path)
+        return spark.table(register_table(spark, name, path, df.schema, keys=()))
     df.createOrReplaceTempView(name)
     return spark.table(name)

@@ -6,6 +6,8 @@ named by `spark.checkpoint.dir`.  Both are read from the session, so on a
 cluster they point at shared storage, never at a machine-local folder.
 """
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_KEY = "spark.airq.output.dir"
@@ -36,6 +38,11 @@ def table_path(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}"
 
 
+def new_version(spark: SparkSession, name: str) -> str:
+    """A new folder for the table `name`, so a run never changes files that others read."""
+    return f"{table_path(spark, name)}/version-{uuid.uuid4().hex}"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared checkpoint folder of the session.
 
@@ -63,11 +70,13 @@ def input_key(source: str) -> str:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when a table folder already holds readable Parquet data."""
+    """True when a table folder already holds Parquet data; other errors are raised."""
     from pyspark.errors import AnalysisException
 
     try:
         spark.read.parquet(path).schema
-    except AnalysisException:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
     return True

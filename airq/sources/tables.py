@@ -19,24 +19,9 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the session's cores when the scan yields fewer tasks.
-
-    A file with a single row group is scanned by one task; parsing its text
-    columns would then run on one core.  Large inputs have far more scan
-    partitions than cores and are left as they are.
-    """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(target) if partitions < target else df
-
-
 def read_measurements(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Raw readings, spread over the cores before their text is parsed."""
-    return spread(read_table(spark, source_dir, "measurements"))
+    """Raw readings of the input folder."""
+    return read_table(spark, source_dir, "measurements")
 
 
 def read_countries(spark: SparkSession, source_dir: str) -> DataFrame:

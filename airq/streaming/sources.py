@@ -6,6 +6,10 @@ from pyspark.sql import functions as F
 from airq import schemas
 from airq.sources.tables import CSV_OPTIONS
 
+# By default a file older than the newest one by a week is skipped for good.
+# Files may be delivered at any age.
+ANY_AGE = "36500d"
+
 
 def readings_stream(spark: SparkSession, landing: str, max_files_per_trigger=None) -> DataFrame:
     """Reading CSV files as they land (names ending in csv only), oldest first.
@@ -19,6 +23,7 @@ def readings_stream(spark: SparkSession, landing: str, max_files_per_trigger=Non
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*csv")
         .option("latestFirst", "false")
+        .option("maxFileAge", ANY_AGE)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
@@ -31,7 +36,7 @@ def readings_stream(spark: SparkSession, landing: str, max_files_per_trigger=Non
 
 def table_stream(spark: SparkSession, landing: str, name: str, max_files_per_trigger=None) -> DataFrame:
     """Parquet files of an input table (`metrics`, `upload_events`) as they land."""
-    reader = spark.readStream.schema(schemas.TABLE_SCHEMAS[name]).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(schemas.TABLE_SCHEMAS[name]).option("recursiveFileLookup", "true").option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(landing)

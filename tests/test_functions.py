@@ -86,3 +86,10 @@ def test_command_line_lists_jobs():
     names = job_names()
     assert "run_batch_ingest" in names and "daily_top_cities" in names
     assert "merge_day" not in names and find_job("merge_day") is None
+
+
+def test_attribution_must_be_valid_json_to_its_end(spark):
+    texts = ['[{"name":"A","url":"u"}]', "[{'name':'A','url':'u'}]", '[{"name":"A","url":"u"}] more', '[{"name":"A"', "[]"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    valid = df.select("i", AF.attribution("t").isNotNull().alias("valid")).orderBy("i").collect()
+    assert [r.valid for r in valid] == [True, False, False, False, True]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from airq import schemas
 from airq.plans import tables as jobs
-from airq.sources import catalog, files, storage
+from airq.sources import catalog, files
 from tests.compare import spark_rows
 
 
@@ -42,8 +42,7 @@ def test_refresh_adds_new_columns_and_partitions(spark):
 
 def test_date_range_reads_only_its_partitions(spark, data_dir):
     source = os.path.join(data_dir, "sf0.001")
-    jobs.build_curated_table(spark, source)
-    df = jobs.read_dates(spark, storage.table_path(spark, jobs.CURATED_TABLE), "2024-03-31", "2024-04-01")
+    df = jobs.read_dates(spark, jobs.build_curated_table(spark, source), "2024-03-31", "2024-04-01")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan
     days = {(r.month, r.day) for r in df.select("month", "day").distinct().collect()}
@@ -53,7 +52,7 @@ def test_date_range_reads_only_its_partitions(spark, data_dir):
 def test_compaction_keeps_rows_and_parallel_write(spark, data_dir):
     source = os.path.join(data_dir, "sf0.001")
     report = jobs.compact_daily_partitions(spark, source)
-    clean = jobs.read_stored(spark, jobs.CLEAN_TABLE, schemas.CLEAN_TABLE)
+    clean = jobs.read_stored(spark, jobs.CLEAN_TABLE)
     assert report.agg(F.sum("rows")).first()[0] == clean.count()
     assert report.agg(F.max("files")).first()[0] <= 4
 
@@ -74,16 +73,16 @@ def test_country_csv_keeps_codes_and_quoted_names(spark):
     # Made-up country rows in the delivered header layout.
     with open(path, "w", encoding="utf-8") as fh:
         fh.write("English short name,Alpha-2 code,Alpha-3 code,Numeric code,ISO 3166-2\n")
-        fh.write('"Bolivia, Plurinational State of",BO,BOL,068,ISO 3166-2:BO\n')
-        fh.write("Namibia,NA,NAM,516,ISO 3166-2:NA\n")
-        fh.write("Åland Islands,AX,ALA,248,ISO 3166-2:AX\n")
+        fh.write('"Testland, Free State of",QA,QAA,068,ISO 3166-2:QA\n')
+        fh.write("Northern Aland,NA,QNA,901,ISO 3166-2:NA\n")
+        fh.write("Éstoria,QE,QES,902,ISO 3166-2:QE\n")
     from airq.sources import tables as T
 
     rows = {r.alpha_2_code: r for r in T.read_countries_csv(spark, path).collect()}
-    assert rows["BO"].english_short_name == "Bolivia, Plurinational State of"
-    assert rows["BO"].numeric_code == "068"
-    assert rows["NA"].english_short_name == "Namibia"
-    assert rows["AX"].english_short_name == "Åland Islands"
+    assert rows["QA"].english_short_name == "Testland, Free State of"
+    assert rows["QA"].numeric_code == "068"
+    assert rows["NA"].english_short_name == "Northern Aland"
+    assert rows["QE"].english_short_name == "Éstoria"
 
 
 def test_publish_live_and_stored(spark):
@@ -92,3 +91,21 @@ def test_publish_live_and_stored(spark):
     assert live.count() == 1
     assert catalog.publish_dataset(spark, df, "published_probe_stored", materialize=True).count() == 1
     assert catalog.publish_dataset(spark, df, "published_probe_stored", materialize=True).count() == 1
+
+
+def test_jobs_without_clean_or_rejected_rows(spark, data_dir):
+    source = os.path.join(data_dir, "sf0.001")
+    for keep in ("value = '-1'", "value <> '-1' and parameter = 'pm25'"):
+        base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        raw = spark.read.parquet(f"{source}/measurements.parquet").where(keep)
+        raw.write.parquet(f"{base}/measurements.parquet")
+        spark.read.parquet(f"{source}/countries.parquet").write.parquet(f"{base}/countries.parquet")
+        rows = jobs.run_batch_ingest(spark, base).count()
+        assert rows == jobs.read_stored(spark, jobs.CLEAN_TABLE).count() == jobs.curate_measurements(spark, base).count()
+
+
+def test_a_later_run_does_not_disturb_readers(spark, data_dir):
+    source = os.path.join(data_dir, "sf0.001")
+    before = jobs.curate_measurements(spark, source)
+    again = jobs.run_batch_ingest(spark, source)
+    assert before.count() == again.count() > 0
