@@ -168,14 +168,15 @@ def run_batch_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
             register(spark, name, none)
     for name in (CURATED_TABLE, _curated_of(source_dir)):
         register(spark, name, curated_path)
-    catalog.register_views(spark, CURATED_TABLE, views.VIEWS)
-    return read_version(spark, CURATED_TABLE, curated_path).select(*schemas.CURATED_COLUMNS)
+    curated = read_version(spark, CURATED_TABLE, curated_path)
+    catalog.register_views(spark, curated, views.VIEWS)
+    return curated.select(*schemas.CURATED_COLUMNS)
 
 
 def validate_raw_readings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write readings failing a declared-type check to the quarantine table and return them."""
     failed = readings.failed_checks(tables.read_measurements(spark, source_dir))
-    path = storage.table_path(spark, QUARANTINE_TABLE)
+    path = storage.new_version(spark, QUARANTINE_TABLE)
     failed.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -196,9 +197,9 @@ def export_view(spark: SparkSession, view: str, path: str):
 
 def export_view_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the daily top-cities view of the curated table to CSV and return the stored rows."""
-    stored_curated_table(spark, source_dir)
-    catalog.register_views(spark, _curated_of(source_dir), {"daily_top_cities": lambda df: views.daily_top_cities(df, order=False)})
-    stored, _ = export_view(spark, "daily_top_cities", storage.table_path(spark, "exports/daily_top_cities"))
+    curated = read_version(spark, CURATED_TABLE, stored_curated_table(spark, source_dir))
+    catalog.register_views(spark, curated, {"daily_top_cities": lambda df: views.daily_top_cities(df, order=False)})
+    stored, _ = export_view(spark, "daily_top_cities", storage.new_version(spark, "exports/daily_top_cities"))
     return stored
 
 

@@ -81,9 +81,9 @@ def _is_partitioned(spark: SparkSession, full: str) -> bool:
     return any(c.isPartition for c in spark.catalog.listColumns(full))
 
 
-def register_views(spark: SparkSession, table: str, views: dict) -> list:
-    """Create or replace each view in `views` (name -> function of a DataFrame)."""
-    source = spark.table(qualified(table))
+def register_views(spark: SparkSession, table: str | DataFrame, views: dict) -> list:
+    """Create or replace each view in `views` (name -> function of a DataFrame) over a table or its rows."""
+    source = table if isinstance(table, DataFrame) else spark.table(qualified(table))
     names = []
     for name, build in views.items():
         build(source).createOrReplaceTempView(name)
