@@ -33,6 +33,7 @@ from airq.sources import catalog, files, storage, tables
 STAGED_READINGS = "staged_readings"
 INCREMENTAL_CLEAN_TABLE = "clean_measurements_incremental"
 MERGED_READINGS = "merged_readings"
+FINISHED_DAYS = "arrival_day date, rows bigint, last_arrival bigint"
 
 
 def arrival_days(raw: DataFrame) -> list:
@@ -41,6 +42,26 @@ def arrival_days(raw: DataFrame) -> list:
     return [r.d for r in rows]
 
 
+def unfinished_days(spark: SparkSession, raw: DataFrame, record: str, table_path: str) -> list:
+    """Arrival days whose files the table does not hold yet, in order.
+
+    `record` lists the finished days with their rows and latest arrival, so a day
+    to which a file was added later is taken again.  Only the arrival column is
+    read.  Without the table, every day is unfinished.
+    """
+    days = raw.groupBy(AF.utc_date("arrived_at").alias("arrival_day")).agg(
+        F.count(F.lit(1)).alias("rows"), F.max(F.unix_micros("arrived_at")).alias("last_arrival")
+    )
+    if storage.path_exists(spark, record) and storage.path_exists(spark, table_path):
+        days = days.join(spark.read.schema(FINISHED_DAYS).parquet(record), days.columns, "left_anti")
+    return days.orderBy("arrival_day").collect()
+
+
+def finish_day(spark: SparkSession, day, record: str) -> None:
+    """Note that the table holds all files of a day from `unfinished_days`."""
+    spark.createDataFrame([day], FINISHED_DAYS).coalesce(1).write.mode("append").parquet(record)
+
+
 def _day_bounds(day: dt.date):
     start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
     return start, start + dt.timedelta(days=1)
@@ -129,14 +150,16 @@ def rebuild_day(spark: SparkSession, raw: DataFrame, day: dt.date, staged_path:
 
 
 def incremental_partition_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Process arrival days in order, rebuilding only touched clean partitions;
+    """Process new arrival days in order, rebuilding only touched clean partitions;
     returns the table after the last day."""
     raw = tables.read_measurements(spark, source_dir)
     key = storage.input_key(source_dir)
     staged_path = storage.table_path(spark, f"{STAGED_READINGS}_{key}")
     table_path = storage.table_path(spark, f"{INCREMENTAL_CLEAN_TABLE}_{key}")
-    for day in arrival_days(raw):
-        rebuild_day(spark, raw, day, staged_path, table_path)
+    record = f"{table_path}_finished"
+    for day in unfinished_days(spark, raw, record, table_path):
+        rebuild_day(spark, raw, day.arrival_day, staged_path, table_path)
+        finish_day(spark, day, record)
     if not storage.path_exists(spark, table_path):
         return spark.createDataFrame([], schemas.CLEAN_TABLE)
     return spark.read.schema(schemas.CLEAN_TABLE).parquet(table_path)
@@ -209,7 +232,7 @@ def merge_day(spark: SparkSession, raw: DataFrame, day: dt.date, table: str) ->
 
 
 def merge_new_readings(spark: SparkSession, source_dir: str, buckets=None) -> DataFrame:
-    """Merge each arrival day's lines into the de-duplicated readings table.
+    """Merge each new arrival day's lines into the de-duplicated readings table.
 
     The bucket count defaults to the session's shuffle partitions when the
     table is first made; it is part of the table's name, since its files are
@@ -218,9 +241,11 @@ def merge_new_readings(spark: SparkSession, source_dir: str, buckets=None) -> Da
     raw = tables.read_measurements(spark, source_dir)
     buckets = int(buckets or spark.conf.get("spark.sql.shuffle.partitions"))
     name = f"{MERGED_READINGS}_{storage.input_key(source_dir)}_{buckets}b"
-    table = merged_table(spark, name, storage.table_path(spark, name), buckets)
-    for day in arrival_days(raw):
-        merge_day(spark, raw, day, table)
+    path = storage.table_path(spark, name)
+    table, record = merged_table(spark, name, path, buckets), f"{path}_finished"
+    for day in unfinished_days(spark, raw, record, path):
+        merge_day(spark, raw, day.arrival_day, table)
+        finish_day(spark, day, record)
     return spark.table(table).select(*schemas.MEASUREMENTS.fieldNames())
 
 

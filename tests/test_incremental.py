@@ -5,10 +5,13 @@ import datetime as dt
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
+from airq import functions as AF
 from airq import schemas
 from airq.operators import readings
 from airq.plans import incremental as I
-from airq.sources import storage
+from airq.sources import storage, tables
 from tests.compare import spark_rows
 from tests.rows import readings as make
 
@@ -50,6 +53,30 @@ def test_rebuild_rounds_equal_full_rebuild_and_replay_is_a_no_op(spark):
     assert after == spark_rows(readings.clean(raw))
 
 
+def test_later_runs_take_only_new_days(spark):
+    source = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    raw, columns = _raw(spark), list(schemas.MEASUREMENTS.fieldNames())
+    days = I.arrival_days(raw)
+    late = raw.where(AF.utc_date("arrived_at") == F.lit(days[1])).withColumn("location", F.lit("S9")).withColumn(
+        "arrived_at", F.col("arrived_at") + F.expr("interval 1 second")
+    )
+    raw.write.parquet(f"{source}/measurements.parquet")
+    table = storage.table_path(spark, f"{I.INCREMENTAL_CLEAN_TABLE}_{storage.input_key(source)}")
+    unfinished = lambda: [
+        d.arrival_day for d in I.unfinished_days(spark, tables.read_measurements(spark, source), f"{table}_finished", table)
+    ]
+    assert unfinished() == days
+    assert spark_rows(I.incremental_partition_rebuild(spark, source)) == spark_rows(readings.clean(raw))
+    merged = I.merge_new_readings(spark, source, buckets=2)
+    assert spark_rows(merged, columns) == spark_rows(readings.deduplicate_lines(raw), columns)
+    assert unfinished() == []
+    late.write.mode("append").parquet(f"{source}/measurements.parquet")
+    assert unfinished() == [days[1]]
+    both = tables.read_measurements(spark, source)
+    assert spark_rows(I.incremental_partition_rebuild(spark, source)) == spark_rows(readings.clean(both))
+    assert unfinished() == []
+
+
 def test_merge_rounds_equal_deduplication_and_replay_inserts_nothing(spark):
     raw = _raw(spark)
     name = "merge_probe_" + storage.input_key(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
