@@ -2,14 +2,14 @@
 
 A byte goes when it lies in a string of `LENGTH` bytes that also starts somewhere
 else, in the same text or another.  Every such string has an anchor: of the first
-64 places in it, the one where the next 16 bytes have the smallest hash.  Equal
+128 places in it, the one where the next 16 bytes have the smallest hash.  Equal
 strings lie equally around equal anchors, so only these need to be compared:
 
 1. the strings around an anchor are taken together, and the bytes that all of them
    share are grouped by hash; what is alone drops out, which is most of a corpus;
 2. where the whole spans that they cover are equal as well, all of them repeat;
 3. where spans differ, as at the ends of a shared passage, the strings are split
-   into eight parts, which go through the same steps, down to single strings.
+   into parts, which go through the same steps, down to single strings.
 
 Cases: texts are UTF-8 bytes and null is empty; a text shorter than `LENGTH`
 never loses anything; matches don't cross texts; copies of a text lose the same.
@@ -30,7 +30,7 @@ from airq.llm.wordhash import mix, powers, slices, text_bytes
 
 LENGTH = 200
 #: How many neighbouring strings are compared together, step by step.
-CELLS = (64, 8, 1)
+CELLS = (128, 16, 4, 1)
 PLACES = CELLS[0]
 GRAM = 16
 FILTER_BITS = 27
@@ -107,6 +107,8 @@ def _surroundings(differing: list[np.ndarray]):
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             *_, (_, _, shared, span) = _compared(_anchors(batch.column("text")), differing)
+            if len(differing) == len(CELLS) - 1:  # single strings share all of their span
+                span = np.zeros_like(span)
             yield pa.RecordBatch.from_pydict({"shared": pa.array(shared.view(np.int64)), "span": pa.array((span >> np.uint64(32)).astype(np.uint32).view(np.int32))})
 
     return find
@@ -134,13 +136,13 @@ def _candidates(repeated: np.ndarray, differing: list[np.ndarray]):
 
 @F.arrow_udf(RESULT)
 def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    """Each text without its spans, a list of (start, end) in bytes."""
+    """Each text without its spans, a list of places in bytes: the start in the high half, the end in the low half."""
     out = []
     for text, own in zip(texts, spans):
         data = (text.as_py() or "").encode()
         kept, upto, removed, runs = [], 0, 0, 0
         last = -1
-        for start, end in sorted((s["start"], s["end"]) for s in own.as_py() or []):
+        for start, end in (divmod(s, 1 << 32) for s in sorted(own.as_py() or [])):
             runs += start > last
             if start > upto:
                 kept.append(data[upto:start])
@@ -154,7 +156,7 @@ def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """`of`, `start` and `end` in bytes of repeated passages, from `texts` (text, and `of`, which tells texts apart).
 
-    Spans may overlap.
+    Spans may overlap, and repeat where a text has copies.
     """
     repeated, differing = None, []
     for size in CELLS:
@@ -169,13 +171,14 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
         repeated = repeated.unionByName(whole) if repeated else whole
     find = _candidates(bit_set(repeated, FILTER_BITS), differing)
     found = texts.select("text", "of").mapInArrow(find, "of bigint, hash bigint, start int, end int")
-    return found.join(repeated, "hash", "left_semi").select("of", "start", "end").distinct()
+    return found.join(repeated, "hash", "left_semi").select("of", "start", "end")
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """`docs` with `n_removed` bytes, `n_spans` (maximal removed runs) and `kept`, the bytes that stay."""
     of = F.xxhash64(F.coalesce("text", F.lit("")), F.octet_length("text"))
-    spans = repeated_spans(docs.select("text", of.alias("of"))).groupBy("of").agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
-    joined = docs.withColumn("_of", of).join(spans.withColumnRenamed("of", "_of"), "_of", "left")
+    span = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
+    spans = repeated_spans(docs.select("text", of.alias("of"))).groupBy(F.col("of").alias("_of")).agg(F.collect_set(span).alias("_spans"))
+    joined = docs.withColumn("_of", of).join(spans, "_of", "left")
     names = [F.col(f"`{c}`") for c in docs.columns if c not in ("n_removed", "n_spans", "kept")]
     return joined.withColumn("_result", _without("text", "_spans")).select(*names, "_result.*")
