@@ -153,6 +153,11 @@ def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array(out, pa.struct([("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())]))
 
 
+def _filter(hashes: DataFrame) -> np.ndarray:
+    """A bit set with room for `hashes`, of at most 2**FILTER_BITS bits; every task gets a copy."""
+    return bit_set(hashes, min(FILTER_BITS, max(16, (32 * hashes.count()).bit_length())))
+
+
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """`of`, `start` and `end` in bytes of repeated passages, from `texts` (text, and `of`, which tells texts apart).
 
@@ -166,10 +171,10 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
             .select(F.col("shared").alias("hash"), F.expr("a <> b").alias("differ"))
         )
         if size > 1:
-            differing.append(bit_set(groups.where("differ").select("hash"), FILTER_BITS))
+            differing.append(_filter(groups.where("differ").select("hash")))
         whole = groups.where("not differ").select("hash")
         repeated = repeated.unionByName(whole) if repeated else whole
-    find = _candidates(bit_set(repeated, FILTER_BITS), differing)
+    find = _candidates(_filter(repeated), differing)
     found = texts.select("text", "of").mapInArrow(find, "of bigint, hash bigint, start int, end int")
     return found.join(repeated, "hash", "left_semi").select("of", "start", "end")
 
