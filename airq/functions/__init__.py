@@ -13,7 +13,7 @@ from airq.functions.readings import (
     is_number_text,
     is_tracked,
     number,
-    seconds_of_wall,
+    micros_of_wall,
     to_ppm,
     utc_date,
     utc_instant,
@@ -28,7 +28,7 @@ __all__ = [
     "is_number_text",
     "is_tracked",
     "number",
-    "seconds_of_wall",
+    "micros_of_wall",
     "to_ppm",
     "utc_date",
     "utc_instant",

@@ -67,15 +67,11 @@ def utc_date(ts) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))
 
 
-def seconds_of_wall(wall) -> Column:
-    """Seconds since 1970-01-01 00:00 of a wall clock, free of any time zone."""
+def micros_of_wall(wall) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a wall clock, free of any time zone."""
     w = _col(wall)
-    return (
-        F.unix_date(F.to_date(w)).cast("long") * 86400
-        + F.hour(w) * 3600
-        + F.minute(w) * 60
-        + F.second(w)
-    )
+    minutes = F.unix_date(F.to_date(w)).cast("long") * 1440 + F.hour(w) * 60 + F.minute(w)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), w) * 1_000_000).cast("long")
 
 
 def strict_json(text, kind) -> Column:

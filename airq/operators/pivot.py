@@ -81,14 +81,22 @@ def rolling_mean(
     """Mean of `column` over the place's rows whose wall clock lies in
     (t - seconds, t], for each row at wall clock t.
 
-    The frame is a range over seconds of the wall clock, so rows at the same
-    time are all included and missing times leave no hole in the arithmetic.
+    The frame is a range over the wall clock, so rows at the same time are all
+    included and missing times leave no hole in the arithmetic.  Each row also
+    goes to the later days whose frames reach back to it, so a window task holds
+    one place and day with what precedes it, not the place's whole history.
     """
+    day, reach = 86_400_000_000, seconds * 1_000_000 - 1
     rows = wide.withColumn("local_wall", AF.wall_clock("local_time")).filter(
         F.col(place).isNotNull() & F.col("local_wall").isNotNull()
     )
-    rows = rows.withColumn("_t", AF.seconds_of_wall("local_wall"))
-    frame = Window.partitionBy(place).orderBy("_t").rangeBetween(-(seconds - 1), 0)
-    return rows.select(
-        place, "local_time", "local_wall", column, F.avg(column).over(frame).alias(name)
+    own = lambda t: F.floor(t / day)
+    rows = rows.withColumn("_t", AF.micros_of_wall("local_wall")).withColumn(
+        "_day", F.explode(F.sequence(own(F.col("_t")), own(F.col("_t") + reach)))
+    )
+    frame = Window.partitionBy(place, "_day").orderBy("_t").rangeBetween(-reach, 0)
+    return (
+        rows.withColumn(name, F.avg(column).over(frame))
+        .where(F.col("_day") == own(F.col("_t")))
+        .select(place, "local_time", "local_wall", column, name)
     )

@@ -185,9 +185,15 @@ def deduplicate_lines(raw: DataFrame, line_columns=READING_FILE_COLUMNS) -> Data
 
 
 def duplicate_lines(raw: DataFrame, line_columns=READING_FILE_COLUMNS) -> DataFrame:
-    """Lines that occur more than once, with copies and distinct files."""
+    """Lines that occur more than once, with copies and distinct files.
+
+    Hashes of the lines are counted first; only lines whose hash repeats are
+    then compared in full.
+    """
+    line = F.xxhash64(*line_columns)
+    repeated = raw.groupBy(line.alias("_line")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_line")
     return (
-        raw.groupBy(*line_columns)
+        raw.withColumn("_line", line).join(repeated, "_line", "left_semi").groupBy(*line_columns)
         .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("source_file").alias("files"))
         .filter(F.col("copies") >= 2)
     )
@@ -240,3 +246,34 @@ def late_readings(raw: DataFrame, min_days: int = 2) -> DataFrame:
         folder.alias("folder_date"),
         lateness.cast("int").alias("lateness_days"),
     ).filter(F.col("lateness_days") >= min_days)
+
+
+def delivered_between(raw: DataFrame, first, last) -> DataFrame:
+    """Readings from the dated landing folders `first` to `last` (dates, both included).
+
+    File names sort by folder date, so the range of names reaches the scan and
+    skips the row groups of other folders.
+    """
+    name = F.col("source_file")
+    return raw.where(
+        (name >= f"ingest/readings/{first:%Y/%m/%d}/")
+        & (name < f"ingest/readings/{last:%Y/%m/%d}0")
+        & AF.folder_date(name).between(F.lit(first), F.lit(last))
+    )
+
+
+def reprocessing_plan(raw: DataFrame) -> DataFrame:
+    """Per arrival day, the local dates that its rows touch and the files to read for each.
+
+    `rows` are the file's rows of that date received up to the arrival day.
+    Readings are counted per date, file and arrival day before anything is joined.
+    """
+    counts = raw.groupBy(
+        F.to_date(AF.wall_clock("local")).alias("local_date"), "source_file", AF.utc_date("arrived_at").alias("received")
+    ).agg(F.count(F.lit(1)).alias("_rows"))
+    touched = counts.select(F.col("received").alias("arrival_day"), F.col("local_date").alias("_touched")).distinct()
+    return (
+        counts.join(touched, F.col("local_date").eqNullSafe(F.col("_touched")) & (F.col("received") <= F.col("arrival_day")))
+        .groupBy("arrival_day", "local_date", "source_file")
+        .agg(F.sum("_rows").alias("rows"))
+    )

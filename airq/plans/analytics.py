@@ -85,6 +85,11 @@ def city_exceedance_hours(spark: SparkSession, source_dir: str) -> DataFrame:
     return air_index.exceedance_hours(inputs.clean_rows(spark, source_dir))
 
 
+def city_pollution_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unbroken runs of hours in which a city exceeds an air-index level, with their length and peaks."""
+    return air_index.episodes(inputs.city_wide(spark, source_dir))
+
+
 def city_pm25_rolling_24h(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trailing 24-hour mean PM2.5 of each city at each of its reading times."""
     return pivot.rolling_mean(inputs.city_wide(spark, source_dir), "pm25", 86400)
@@ -233,6 +238,25 @@ FROM timed a JOIN timed b
 WHERE a.city IS NOT NULL AND a.local_wall IS NOT NULL
 GROUP BY 1, 2, 3, 4"""
 
+CITY_POLLUTION_EPISODES_SQL = "WITH " + CITY_WIDE_SQL + f""",
+hourly AS (
+  SELECT city, date_trunc('hour', {LOCAL_TIME_WALL_SQL}) AS hour, max(pm25) AS pm25, max(co) AS co, max(so2) AS so2
+  FROM wide WHERE city IS NOT NULL AND {LOCAL_TIME_WALL_SQL} IS NOT NULL GROUP BY 1, 2
+),
+above AS (
+  SELECT h.*, g.status FROM hourly h
+  JOIN (VALUES ('LOW', 15, 4, 0.02), ('MEDIUM', 30, 6, 0.06), ('HIGH', 55, 8, 0.12)) g(status, p, c, s)
+    ON h.pm25 > g.p OR h.co > g.c OR h.so2 > g.s
+),
+begun AS (
+  SELECT *, CASE WHEN lag(hour) OVER w = hour - INTERVAL 1 HOUR THEN 0 ELSE 1 END AS first
+  FROM above WINDOW w AS (PARTITION BY city, status ORDER BY hour)
+),
+runs AS (SELECT *, sum(first) OVER (PARTITION BY city, status ORDER BY hour) AS run FROM begun)
+SELECT city, status, min(hour)::TIMESTAMP AS episode_start, (max(hour) + INTERVAL 1 HOUR)::TIMESTAMP AS episode_end, count(*) AS hours,
+       max(pm25) AS peak_pm25, max(co) AS peak_co, max(so2) AS peak_so2
+FROM runs GROUP BY city, status, run"""
+
 CITY_EXCEEDANCE_HOURS_SQL = "WITH " + CLEAN_READINGS_SQL + f""",
 hourly AS (
   SELECT city, year, month, day, hour({LOCAL_TIME_WALL_SQL}) AS hour, max(value) AS pm25_max

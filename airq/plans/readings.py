@@ -1,8 +1,12 @@
 """Jobs over raw readings: typing, validation, reject reasons, value parsing,
 duplicates, file-level profiles, lateness, sources, country codes and units."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from airq import functions as AF
 from airq.operators import enrich, gases, readings
 from airq.plans import inputs
 from airq.plans.sql_fragments import (
@@ -12,6 +16,7 @@ from airq.plans.sql_fragments import (
     NUMBER_SQL,
     TRACKED_SQL,
     TYPED_READINGS_SQL,
+    WALL_CLOCK_SQL,
 )
 from airq.sources import tables
 
@@ -31,6 +36,20 @@ def value_choice_struct(spark: SparkSession, source_dir: str) -> DataFrame:
     return readings.value_choice(tables.read_measurements(spark, source_dir))
 
 
+def file_reprocessing_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per arrival day, the local dates that a rebuild touches and the files to read for each."""
+    return readings.reprocessing_plan(tables.read_measurements(spark, source_dir))
+
+
+def clean_recent_folders(spark: SparkSession, source_dir: str, days: int = 30) -> DataFrame:
+    """Clean readings from the landing folders of the last `days` days before the newest folder."""
+    raw = tables.read_measurements(spark, source_dir)
+    last = raw.agg(F.max(AF.folder_date("source_file"))).first()[0]
+    if last is None:
+        return readings.clean(raw.limit(0))
+    return readings.clean(readings.delivered_between(raw, last - dt.timedelta(days=days), last))
+
+
 def null_only_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per file, the clean-table columns that are null in all its clean rows."""
     return readings.null_only_columns(inputs.clean_rows(spark, source_dir, keep=("source_file",)))
@@ -164,6 +183,26 @@ SELECT location, parameter, utc, source_file, folder_date,
        CAST(folder_date - reading_date AS INTEGER) AS lateness_days
 FROM dated WHERE folder_date - reading_date >= 2"""
 
+FOLDER_DATE_SQL = (
+    "TRY_CAST(replace(regexp_extract(source_file, 'ingest/readings/([0-9]{4}/[0-9]{2}/[0-9]{2})/', 1), '/', '-') AS DATE)"
+)
+
+CLEAN_RECENT_FOLDERS_SQL = "WITH " + CLEAN_READINGS_SQL.replace(
+    "FROM measurements",
+    f"FROM (SELECT * FROM measurements WHERE {FOLDER_DATE_SQL} >= (SELECT max({FOLDER_DATE_SQL}) FROM measurements) - INTERVAL 30 DAY)",
+) + """
+SELECT city, alpha_2_code, local_time, parameter, unit, latitude, longitude, attribution, value, year, month, day FROM clean"""
+
+FILE_REPROCESSING_PLAN_SQL = f"""
+WITH received AS (
+  SELECT CAST(arrived_at AT TIME ZONE 'UTC' AS DATE) AS arrived, CAST({WALL_CLOCK_SQL} AS DATE) AS local_date, source_file
+  FROM measurements
+)
+SELECT t.arrived AS arrival_day, r.local_date, r.source_file, count(*) AS rows
+FROM (SELECT DISTINCT arrived, local_date FROM received) t
+JOIN received r ON r.local_date IS NOT DISTINCT FROM t.local_date AND r.arrived <= t.arrived
+GROUP BY 1, 2, 3"""
+
 DUPLICATE_READINGS_SQL = f"""
 SELECT {LINE_COLUMNS_SQL}, count(*) AS copies, count(DISTINCT source_file) AS files
 FROM measurements GROUP BY ALL HAVING count(*) >= 2"""

@@ -155,8 +155,20 @@ def curate_measurements(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_batch_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """The whole batch pipeline: clean, reject, country and curated tables,
     catalog registration and the four views.  Returns the curated rows."""
-    path = write_clean_and_reject_tables(spark, tables.read_measurements(spark, source_dir))
-    country_path = write_country_table(spark, tables.read_countries(spark, source_dir))
+    return ingest(spark, tables.read_measurements(spark, source_dir), tables.read_countries(spark, source_dir), source_dir)
+
+
+def ingest_csv_folders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole batch pipeline over delivered files: readings as CSV in dated
+    folders under `readings`, and the country list `countries.csv`."""
+    raw = tables.read_readings_csv(spark, f"{source_dir.rstrip('/')}/readings")
+    return ingest(spark, raw, tables.read_countries_csv(spark, f"{source_dir.rstrip('/')}/countries.csv"), source_dir)
+
+
+def ingest(spark: SparkSession, raw: DataFrame, countries: DataFrame, source_dir: str) -> DataFrame:
+    """Store all tables of the readings and countries found in `source_dir`; returns the curated rows."""
+    path = write_clean_and_reject_tables(spark, raw)
+    country_path = write_country_table(spark, countries)
     clean = outcome_rows(spark, path, "clean")
     curated_path = write_curated_table(spark, clean, read_version(spark, COUNTRY_TABLE, country_path))
     for name, outcome in ((CLEAN_TABLE, "clean"), (REJECT_TABLE, "reject")):

@@ -49,6 +49,13 @@ def test_scans_read_only_needed_columns(spark, source):
     assert "PushedFilters: [In(metric" in plan
 
 
+@pytest.mark.parametrize("job", [analytics.top_city_gas_stats, analytics.top_city_gas_stats_exact])
+def test_gas_statistics_pivot_once(spark, source, job):
+    df = job(spark, source)
+    df.collect()
+    assert "ReusedExchange" in plan_of(df)
+
+
 def test_air_index_has_no_nested_loop_join(spark, source):
     plan = plan_of(analytics.country_air_index(spark, source))
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
