@@ -7,9 +7,12 @@ import tempfile
 from pyspark.sql import functions as F
 
 from airq import schemas
+from airq.operators import enrich
+from airq.operators.readings import clean
 from airq.plans import tables as jobs
 from airq.sources import catalog, files
 from tests.compare import spark_rows
+from tests.rows import countries, readings
 
 
 def test_rerun_changes_no_table(spark, data_dir):
@@ -109,3 +112,17 @@ def test_a_later_run_does_not_disturb_readers(spark, data_dir):
     before = jobs.curate_measurements(spark, source)
     again = jobs.run_batch_ingest(spark, source)
     assert before.count() == again.count() > 0
+
+
+def test_ingest_from_csv_folders(spark):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up readings, the second in a later folder and with a quoted comma.
+    raw = readings(spark, {}, {"city": 'Beta, "Old" Town', "country": "NA", "value": "3.5"}, {"value": "-1"})
+    lines = raw.select(*schemas.READING_FILE_COLUMNS)
+    files.write_csv(lines.where("country = 'AA'"), f"{base}/readings/2024/03/11/feed.csv")
+    files.write_csv(lines.where("country = 'NA'"), f"{base}/readings/2024/03/19/feed.csv")
+    headers = [F.col(column).alias(header) for header, column in schemas.COUNTRY_CSV_HEADERS]
+    files.write_csv(countries(spark).select(*headers), f"{base}/countries.csv")
+    found = jobs.ingest_csv_folders(spark, base)
+    assert spark_rows(found) == spark_rows(enrich.curate(clean(raw), countries(spark)).select(*found.columns))
+    assert {r.numeric_code for r in found.collect()} == {"004", "516"}
