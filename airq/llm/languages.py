@@ -3,7 +3,7 @@
 For each text the probability of every language combines, by Bayes' rule,
 
 * the text itself: the likelihood of its letter sequences, from counts fitted on
-  a bounded sample of rows with a declared language;
+  a bounded sample of the rows of each declared language, however rare it is;
 * the declared language of its markup or feed, which is right most of the time;
 * where it comes from: the languages found on its host, smoothed towards those
   of its address suffix, and these towards those of all texts.
@@ -29,10 +29,11 @@ from airq.llm.wordhash import slices, text_bytes
 from airq.operators.enrich import sized_broadcast
 
 UNKNOWN = "und"
-#: Rows from which the letter counts are fitted, and the most languages told apart.
-SAMPLE_ROWS = 20_000
-MOST_LANGUAGES = 64
+#: Rows of each language from which its letter counts are fitted.
+SAMPLE_ROWS = 2_000
 KINDS = 1 << 14
+#: Languages scored at once, which bounds the memory for a slice of texts.
+SCORED_AT_ONCE = 32
 #: Neighbouring sequences share letters, so each counts for less than an independent one.
 WEIGHT = 0.3
 DECLARED_RIGHT = 0.9
@@ -82,18 +83,19 @@ def _count_kinds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> tuple[list[str], np.ndarray]:
     """The languages declared in `docs` (text, declared) and the log-likelihoods of letter sequences.
 
-    The last column of the likelihoods is for unstructured bytes.  At most about
-    `sample_rows` rows are used, and the `MOST_LANGUAGES` most frequent languages.
+    The last column of the likelihoods is for unstructured bytes.  About
+    `sample_rows` rows of each language are used, and all of one with fewer.
     """
     labelled = docs.where("declared is not null and text is not null").select("declared", "text")
-    rows = labelled.select("declared").count()
-    sample = labelled.sample(min(1.0, sample_rows / max(rows, 1)), 5)
-    counts = cut(sample.mapInArrow(_count_kinds, "language string, kind bigint, n bigint").groupBy("language", "kind").agg(F.sum("n").alias("n")))
-    top = counts.groupBy("language").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "language").limit(MOST_LANGUAGES).collect()
-    names = sorted(r["language"] for r in top)
+    rows = cut(labelled.groupBy("declared").agg(F.count(F.lit(1)).alias("rows")))
+    sample = labelled.join(sized_broadcast(rows), "declared").where(F.rand(5) * F.col("rows") < sample_rows).select("declared", "text")
+    counts = sample.mapInArrow(_count_kinds, "language string, kind bigint, n bigint").groupBy("language", "kind").agg(F.sum("n").alias("n"))
+    found = counts.toArrow()  # at most KINDS rows for each language
+    languages = found.column("language").to_numpy()
+    names = sorted(set(languages))
+    places = {name: i for i, name in enumerate(names)}
     table = np.zeros((KINDS, len(names)))
-    for language, kind, n in counts.where(F.col("language").isin(names)).collect():  # at most KINDS for each language
-        table[kind, names.index(language)] = n
+    table[found.column("kind").to_numpy(), np.array([places[name] for name in languages], np.int64)] = found.column("n").to_numpy()
     table = (table + 0.05) / (table.sum(axis=0) + 0.05 * KINDS)
     likelihood = np.log(np.column_stack([table, np.full(KINDS, 1 / KINDS)]))
     return names, np.vstack([likelihood, np.zeros(len(names) + 1)]).astype(np.float32)
@@ -111,7 +113,9 @@ def _scorer(likelihood: np.ndarray):
             filled = np.flatnonzero(np.diff(offsets))
             letters = np.zeros(batch.num_rows, np.int64)
             if len(filled):
-                sums[filled] = np.add.reduceat(likelihood[kinds], offsets[filled], axis=0, dtype=np.float64)
+                for i in range(0, likelihood.shape[1], SCORED_AT_ONCE):
+                    some = slice(i, i + SCORED_AT_ONCE)
+                    sums[filled, some] = np.add.reduceat(likelihood[:, some][kinds], offsets[filled], axis=0, dtype=np.float64)
                 letters[filled] = np.add.reduceat(kinds < KINDS, offsets[filled], dtype=np.int64)
             ends = np.arange(batch.num_rows + 1, dtype=np.int32) * likelihood.shape[1]
             parts.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(sums.ravel()), mask=pa.array(letters == 0)))
