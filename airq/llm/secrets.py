@@ -5,6 +5,8 @@ Known forms are found by their patterns: values assigned to a name such as
 strings show by how badly a public tokenizer compresses them: words come to
 four characters a token and more, random strings to fewer than two.  Digests of
 usual lengths and UUIDs are identifiers, not secrets, and are left out there.
+So are numbers, dates and paths of short words, whose separators cost tokens, and
+letters without a digit below 20 characters, as rare words compress as badly.
 
 Spans are in characters, with the end excluded.  Cases: a null or empty text has
 no spans; a found random string that touches a span of a known form is left out.
@@ -31,11 +33,13 @@ FORMS = (
     ("hex", re.compile(r"[0-9a-f]+"), 0, 16),
 )
 #: What a text must hold for a form to occur in it, to pass over the others quickly.
-HINTS = {"assign": r"(?i)(password|passwd|secret|token|api_?key)", "access": "AKIA[A-Z0-9]{14}", "hex": "[0-9a-f]{16}", "random": "[A-Za-z0-9+/_=-]{20}"}
-RANDOM = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+HINTS = {"assign": r"(?i)(password|passwd|secret|token|api_?key)", "access": "AKIA[A-Z0-9]{14}", "hex": "[0-9a-f]{16}", "random": "[A-Za-z0-9+/_=-]{16}"}
+RANDOM = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 DIGEST = re.compile(r"[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}", re.I)
 UUID = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", re.I)
-MIXED = tuple(map(re.compile, ("[a-z]", "[A-Z]", "[0-9]")))
+#: Numbers, dates and short words, unless lower case, upper case and digits come together as in grouped keys.
+PLAIN = re.compile(r"(?!(?=.*[a-z])(?=.*[A-Z]).*[0-9])(([A-Za-z]{1,4}|[0-9]+(T[0-9]+)?Z?)?[+/_=-])*([A-Za-z]{1,4}|[0-9]+(T[0-9]+)?Z?)?")
+LONGEST_WORD = 19
 CHARACTERS_PER_TOKEN = 2.0
 TOKEN_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPANS = "array<struct<kind:string,start:bigint,end:bigint>>"
@@ -48,7 +52,9 @@ def _encoding(vocabulary: bytes) -> tiktoken.Encoding:
 
 
 def looks_random(found: str, encoding: tiktoken.Encoding) -> bool:
-    if DIGEST.fullmatch(found) or UUID.fullmatch(found) or not all(kind.search(found) for kind in MIXED):
+    if DIGEST.fullmatch(found) or UUID.fullmatch(found) or PLAIN.fullmatch(found):
+        return False
+    if len(found) <= LONGEST_WORD and not re.search("[0-9]", found):
         return False
     return len(found) < CHARACTERS_PER_TOKEN * len(encoding.encode_ordinary(found))
 
