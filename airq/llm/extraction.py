@@ -7,8 +7,10 @@ content.  Templates are merged pairwise, first where the pages are, then for eac
 host, so a host with most of the pages costs one small tree for each task.
 
 Within a page, elements made for something else than the article are left out by
-their name or class: menus, adverts, forms, comments and the like.  An `article`
-or `main` element, if there is one, bounds the text.
+their name or class: menus, adverts, forms, comments and the like.  One that
+holds the `article` or `main` element, or most of the text in it or in a page
+without one, is a wrapper and stays.  An `article` or `main` element, if there is one,
+bounds the text.
 
 Text is given in blocks.  White space in a block, line breaks included, becomes
 one blank, and two line feeds join blocks.  Cases: a null or empty page has an
@@ -19,6 +21,7 @@ same as on the other pages of its host keeps it.
 import hashlib
 import json
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
@@ -36,21 +39,28 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img in
 #: Elements and classes that hold something else than the article.
 LEFT_OUT = frozenset("script style head title noscript template iframe object svg nav footer aside form button select textarea dialog menu".split())
 LEFT_OUT_CLASS = re.compile(
-    r"(^|[\s_-])(ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|sidebar\w*|breadcrumb\w*|cookie\w*|consent|notice\w*|popup|modal|newsletter|subscribe|share|social|related|comments?|disqus|footer|masthead|site-?header)($|[\s_-])",
+    r"(?<!\S)(?!(has|no|not|with|without|is)[_-])(\S*[_-])?(ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|sidebar\w*|breadcrumb\w*|cookie\w*|consent|notice\w*|popup|modal|newsletter|subscribe|share|social|related|comments?|disqus|footer|masthead|site-?header)(?![^\s_-])",
     re.I,
 )
+#: Elements that can be around a whole page; the others that are left out never are.
+WRAPPERS = frozenset("form div section table tbody tr td center span".split())
+#: Classes of text that can be longer than the article beside it.
+LONG_CLASS = re.compile(r"comment|disqus|cookie|consent|related", re.I)
 CLOSED_BY_NEXT = {"p": "p", "li": "li", "dt": "dd", "dd": "dt", "tr": "tr", "td": "td", "th": "td", "option": "option"}
 SAME_ON = 0.9
 LEAST_PAGES = 5
 
 
 class _Page(HTMLParser):
-    """Collects `blocks`: the path of elements around each block of text, whether it is left out, and the text."""
+    """Collects `blocks`: the path of elements around each block of text, those that may be left out, and the text."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = []
-        self.blocks: list[tuple[tuple[str, ...], bool, str]] = []
+        self.open: list[tuple[str, str, int]] = []
+        self.blocks: list[tuple[tuple[str, ...], tuple[int, ...], str]] = []
+        #: Name and key of each element that may be left out; `open` and `blocks` have its number, from 1.
+        self.out = [("", "")]
+        self.around_article: set[int] = set()
         self.parts: list[str] = []
 
     def flush(self):
@@ -58,7 +68,7 @@ class _Page(HTMLParser):
         self.parts = []
         if text:
             path = tuple(key for name, key, _ in self.open if name not in INLINE)
-            self.blocks.append((path, any(out for _, _, out in self.open), text))
+            self.blocks.append((path, tuple(out for _, _, out in self.open if out), text))
 
     def handle_starttag(self, tag, attrs):
         if tag == "br":
@@ -70,7 +80,12 @@ class _Page(HTMLParser):
             named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
             inside = any(name in ("article", "main") for name, _, _ in self.open)
             out = tag in LEFT_OUT or (tag == "header" and not inside) or (tag not in ("html", "body", "article", "main") and bool(LEFT_OUT_CLASS.search(named)))
-            self.open.append((tag, f"{tag}.{named}" if named else tag, out))
+            key = f"{tag}.{named}" if named else tag
+            if tag in ("article", "main"):
+                self.around_article.update(n for _, _, n in self.open if n)
+            if out:
+                self.out.append((tag, key))
+            self.open.append((tag, key, len(self.out) - 1 if out else 0))
 
     def handle_endtag(self, tag):
         if tag not in INLINE:
@@ -90,13 +105,30 @@ class _Page(HTMLParser):
     def handle_data(self, data):
         self.parts.append(data)
 
+    def wrappers(self) -> set[int]:
+        """The elements that stay although their name or class speaks against them."""
+        stay = {n for n in self.around_article if self.out[n][0] in WRAPPERS}
+        inside = [b for b in self.blocks if _in_article(b[0])] or self.blocks
+        could_stay = [(around, len(text)) for _, around, text in inside if all(self.out[n][0] in WRAPPERS for n in around)]
+        # Text of classes that can be longer than the article only counts if there is no other.
+        short = [(around, size) for around, size in could_stay if not any(n not in stay and LONG_CLASS.search(self.out[n][1]) for n in around)]
+        sizes = Counter()
+        for around, size in short or could_stay:
+            sizes.update(dict.fromkeys((0, *around), size))
+        return stay | {n for n, size in sizes.items() if n and size * 2 > sizes[0]}
+
+
+def _in_article(path: tuple[str, ...]) -> bool:
+    return any(re.match(r"(article|main)(\.|$)", key) for key in path)
+
 
 def page_blocks(html: str) -> list[tuple[tuple[str, ...], bool, str]]:
     page = _Page()
     page.feed(html)
     page.close()
     page.flush()
-    return page.blocks
+    stay = page.wrappers() if len(page.out) > 1 else set()
+    return [(path, not stay.issuperset(around), text) for path, around, text in page.blocks]
 
 
 def outline(blocks) -> list:
@@ -181,7 +213,7 @@ def _merge_trees(trees: pd.DataFrame) -> pd.DataFrame:
 def main_text(html: str, template: set[str]) -> str:
     """The article of a page, without what is left out and without the texts of its host's template."""
     blocks = page_blocks(html)
-    bounded = [b for b in blocks if any(re.match(r"(article|main)(\.|$)", key) for key in b[0])] or blocks
+    bounded = [b for b in blocks if _in_article(b[0])] or blocks
     content = [(path, text) for path, out, text in bounded if not out]
     if template:
         by_path: dict[tuple, list[str]] = {}
