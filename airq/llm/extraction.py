@@ -4,7 +4,9 @@ The element trees of a host's pages are aligned by simple tree matching: the
 largest ordered match of children, level by level.  An element whose text is the
 same on nearly all pages is part of the host's template; one whose text varies is
 content.  Templates are merged pairwise, first where the pages are, then for each
-host, so a host with most of the pages costs one small tree for each task.
+host, so a host with most of the pages costs one small tree for each task.  A node
+counts its most frequent texts in bounded space, in a way that never misses one
+on nearly all pages, whatever the order of the pages.
 
 Within a page, elements made for something else than the article are left out by
 their name or class: menus, adverts, forms, comments and the like.  One that
@@ -48,6 +50,8 @@ WRAPPERS = frozenset("form div section table tbody tr td center span".split())
 LONG_CLASS = re.compile(r"comment|disqus|cookie|consent|related", re.I)
 CLOSED_BY_NEXT = {"p": "p", "li": "li", "dt": "dd", "dd": "dt", "tr": "tr", "td": "td", "th": "td", "option": "option"}
 SAME_ON = 0.9
+#: Texts counted for each node. A count is short by less than one in so many of its pages.
+COUNTED = 10
 LEAST_PAGES = 5
 
 
@@ -132,22 +136,22 @@ def page_blocks(html: str) -> list[tuple[tuple[str, ...], bool, str]]:
 
 
 def outline(blocks) -> list:
-    """The tree of a page: [element, pages, pages with the same text, hash of its text, children].
+    """The tree of a page: [element, pages, pages by hash of its text, pages that these may be short by, children].
 
     Neighbours of one kind are one node, so lists and paragraphs match whatever their number.
     """
-    root = ["", 1, 1, "", []]
+    root = ["", 1, {}, 0, []]
     texts: dict[int, list[str]] = {}
     nodes = {(): root}
     for path, _, text in blocks:
         for i in range(len(path)):
             if path[: i + 1] not in nodes:
-                nodes[path[: i + 1]] = node = [path[i], 1, 1, "", []]
+                nodes[path[: i + 1]] = node = [path[i], 1, {}, 0, []]
                 nodes[path[:i]][4].append(node)
         texts.setdefault(id(nodes[path]), []).append(text)
     for node in nodes.values():
         if own := texts.get(id(node)):
-            node[3] = hashlib.md5("\n".join(own).encode()).hexdigest()[:12]
+            node[2] = {hashlib.md5("\n".join(own).encode()).hexdigest()[:12]: 1}
     return root
 
 
@@ -175,22 +179,25 @@ def _match(one: list, other: list) -> tuple[int, list[tuple[int, int]]]:
 
 def merged(one: list, other: list) -> list:
     """Two aligned trees as one; children without a partner stay, in their order."""
-    if one[3] == other[3]:
-        same, text = one[2] + other[2], one[3]
-    else:
-        same, text = max((one[2], one[3]), (other[2], other[3]))
+    texts = dict(one[2])
+    for text, pages in other[2].items():
+        texts[text] = texts.get(text, 0) + pages
+    short = one[3] + other[3]
+    if len(texts) > COUNTED:
+        less = sorted(texts.values(), reverse=True)[COUNTED]
+        texts, short = {text: pages - less for text, pages in texts.items() if pages > less}, short + less
     children, i, j = [], 0, 0
     for x, y in [*_match(one, other)[1], (len(one[4]), len(other[4]))]:
         children += one[4][i:x] + other[4][j:y]
         if x < len(one[4]):
             children.append(merged(one[4][x], other[4][y]))
         i, j = x + 1, y + 1
-    return [one[0], one[1] + other[1], same, text, children]
+    return [one[0], one[1] + other[1], texts, short, children]
 
 
 def template_texts(tree: list) -> set[str]:
     """The hashes of texts that are the same on nearly all pages of a host."""
-    own = {tree[3]} if tree[3] and tree[1] >= LEAST_PAGES and tree[2] >= SAME_ON * tree[1] else set()
+    own = {text for text, pages in tree[2].items() if tree[1] >= LEAST_PAGES and pages + tree[3] >= SAME_ON * tree[1]}
     return own.union(*map(template_texts, tree[4]))
 
 
