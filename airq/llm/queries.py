@@ -4,12 +4,13 @@ Each query takes `(spark, source)`, where `source` is a folder of tables stored
 as `<name>.parquet`, and returns one row per document or page.
 """
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airq.llm import archives, decontamination, extraction, languages, lines, mixing, repeats, secrets, similarity
+from airq.llm import archives, bytepairs, decontamination, extraction, languages, lines, mixing, repeats, secrets, similarity, whitening
 from airq.llm.lineage import cut
 from airq.sources.storage import checkpoint_root
 
@@ -85,3 +86,41 @@ def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     kept = repeats.without_repeats(_table(spark, source, "documents").select("doc_id", "text"))
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return kept.select("doc_id", n_bytes.alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, source: str) -> DataFrame:
+    """Each embedding along the components of all embeddings, scaled to a variance of one.
+
+    Entries are counted in steps of 1/64 from a million below zero.
+    """
+    offset = 1_000_000
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64).cast("long") + offset)
+    rows = _table(spark, source, "embeddings").where(whitening.usable(F.col("embedding"))).select("vec_id", steps.alias("x"))
+    length = whitening.usual_length(rows.select("x"))
+    rows = rows.where(F.size("x") == length)
+    vectors = whitening.distinct_vectors(rows.select("x"))
+    fitted = whitening.fit(vectors, length, shift=offset)
+    error = whitening.identity_error(vectors, fitted)
+    found = rows.select("vec_id", whitening.applied(fitted)("x").alias("found")).select(
+        "vec_id", "found.deviation", F.posexplode("found.whitened").alias("place", "whitened")
+    )
+    explained = F.array(*map(F.lit, fitted.explained)) if fitted.explained else F.array().cast("array<double>")
+    return found.select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(fitted.rows).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("place")).alias("explained"), F.lit(error).alias("identity_error"),
+    )
+
+
+def token_round_trip(spark: SparkSession, source: str, vocabulary: str | None = None) -> DataFrame:
+    """Digests of each document's token ids and of the text that these decode to.
+
+    `vocabulary` is a rank file; by default `byte_bpe_multi_50k.tiktoken` in the
+    folder that the environment variable TOKENIZER_DIR names.
+    """
+    with open(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as file:
+        content = file.read()
+    encoded = _table(spark, source, "documents").select("doc_id", bytepairs.encoder(content)("text").alias("ids"))
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(bytepairs.packed("ids"), 256).alias("ids_sha256"),
+        F.sha2(bytepairs.decoder(content)("ids").cast("binary"), 256).alias("decoded_sha256"),
+    )
