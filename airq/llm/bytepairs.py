@@ -171,7 +171,8 @@ def encoder(content: bytes, pattern: str = PATTERN):
             parts.append(pa.array(rows, pa.list_(pa.int32())))
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
-    return token_ids
+    # Otherwise Spark would encode a text again for each use of its ids.
+    return token_ids.asNondeterministic()
 
 
 class StreamDecoder:
