@@ -31,8 +31,10 @@ from airq.llm.wordhash import slices
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: States kept in memory; beyond them the transducer starts anew, which changes no result.
 MOST_STATES = 200_000
+TOKEN_BITS, NODE_BITS = 24, 32
+TOKENS = (1 << TOKEN_BITS) - 1
 #: Pieces whose tokens are remembered.
-PIECES_KEPT = 1 << 17
+PIECES_KEPT = 1 << 18
 #: Bytes after which a long piece gives out the tokens that are certain.
 EMITTED_AFTER = 512
 #: Above every rank.
@@ -67,11 +69,12 @@ class Transducer:
         self.restart()
 
     def restart(self):
-        self.neighbours: dict[tuple[int, int], bool] = {}
-        start = ((-1, 0),)
+        start = (0,)
+        #: A state is a tuple of ways, each the token before it plus 1, or 0, and `NODE_BITS` for its place in the tree.
         self.states, self.numbers = [start], {start: 0}
-        #: For each state: from a byte to the next state and the token that ends with this byte.
-        self.moves: list[dict[int, tuple[int, int]]] = [{}]
+        #: From state * 256 + byte to the next state and, in `TOKEN_BITS`, the token that ends with this byte.
+        self.moves: dict[int, int] = {}
+        self.neighbours: dict[int, bool] = {}
 
     def merged(self, data: bytes) -> list[int]:
         """The tokens of a few bytes: the pair with the lowest rank is merged until none is left."""
@@ -89,30 +92,30 @@ class Transducer:
 
     def can_follow(self, one: int, other: int) -> bool:
         """Whether `other` can come after `one` (-1: at the beginning)."""
-        pair = (one, other)
+        pair = (one + 1) << TOKEN_BITS | other
         if pair not in self.neighbours:
             before, wanted = (self.bytes_of[one], [one, other]) if one >= 0 else (b"", [other])
             self.neighbours[pair] = self.merged(before + self.bytes_of[other]) == wanted
         return self.neighbours[pair]
 
-    def learn(self, state: int, byte: int) -> tuple[int, int]:
+    def learn(self, state: int, byte: int) -> int:
         """Work out where `byte` leads from `state`, and which token it ends."""
         going, ended = [], None
-        for last, node in self.states[state]:
-            node = self.next.get(node << 8 | byte)
+        for way in self.states[state]:
+            last = way >> NODE_BITS
+            node = self.next.get((way - (last << NODE_BITS)) << 8 | byte)
             if node is None:
                 continue
             token = self.token_at[node]
-            if ended is None and token >= 0 and self.can_follow(last, token):
+            if ended is None and token >= 0 and self.can_follow(last - 1, token):
                 ended = token
             if not self.leaf[node]:
-                going.append((last, node))
-        reached = (*going, (ended, 0))
+                going.append(last << NODE_BITS | node)
+        reached = (*going, (ended + 1) << NODE_BITS)
         if reached not in self.numbers:
             self.numbers[reached] = len(self.states)
             self.states.append(reached)
-            self.moves.append({})
-        self.moves[state][byte] = move = (self.numbers[reached], ended)
+        self.moves[state << 8 | byte] = move = self.numbers[reached] << TOKEN_BITS | ended
         return move
 
     def path(self, ended: list[int], end: int) -> list[int]:
@@ -125,7 +128,7 @@ class Transducer:
 
     def certain(self, state: int, ended: list[int]) -> int:
         """Up to where the tokens stay the same whatever follows: the last place that all ways come through."""
-        places = {len(ended) - self.depth[node] for _, node in self.states[state]}
+        places = {len(ended) - self.depth[way & ((1 << NODE_BITS) - 1)] for way in self.states[state]}
         while len(places) > 1:
             last = max(places)
             places.remove(last)
@@ -136,14 +139,18 @@ class Transducer:
         """The tokens of a piece."""
         if len(self.states) > MOST_STATES:
             self.restart()
-        state, ended, out = 0, [], []
-        for byte in piece:
-            state, token = self.moves[state].get(byte) or self.learn(state, byte)
-            ended.append(token)
-            if len(ended) >= EMITTED_AFTER:
+        moves, state, ended, out = self.moves, 0, [], []
+        for start in range(0, len(piece), EMITTED_AFTER):
+            if start:
                 place = self.certain(state, ended)
                 out += self.path(ended, place)
                 ended = ended[place:]
+            for byte in piece[start : start + EMITTED_AFTER]:
+                move = moves.get(state << 8 | byte)
+                if move is None:
+                    move = self.learn(state, byte)
+                state = move >> TOKEN_BITS
+                ended.append(move & TOKENS)
         out += self.path(ended, len(ended))
         # A token that merging never reaches only stands for a whole piece.
         return [self.ranks[piece]] if len(out) > 1 and piece in self.ranks else out
