@@ -159,3 +159,25 @@ def unit_conflicts(raw: DataFrame) -> DataFrame:
     pair = Window.partitionBy("location", "parameter")
     spellings = F.count("unit").over(pair)
     return per_unit.withColumn("units", spellings).filter(F.col("units") >= 2)
+
+
+def influence(readings: DataFrame) -> DataFrame:
+    """How often each station alone sets the highest value of its city, and how far it is from the others.
+
+    `readings` has city, location, parameter, local_time and value.  A time is shared
+    when another station of the city reports the pollutant too.  The other stations'
+    mean comes from the city's sum at that time, in which the largest value is kept apart,
+    so a far too high reading takes no digits from the others.
+    """
+    station = readings.groupBy("city", "location", "parameter", "local_time").agg(F.max("value").alias("value"))
+    together = Window.partitionBy("city", "parameter", "local_time")
+    station = station.withColumn("n", F.count(F.lit(1)).over(together)).withColumn("top", F.max("value").over(together))
+    is_top = F.col("value") == F.col("top")
+    station = station.withColumn("tops", F.count(F.when(is_top, 1)).over(together)).withColumn(
+        "rest", F.coalesce(F.sum(F.when(~is_top, F.col("value"))).over(together), F.lit(0.0))
+    )
+    others = F.when(is_top, F.col("rest") + (F.col("tops") - 1) * F.col("top")).otherwise(F.col("tops") * F.col("top") + (F.col("rest") - F.col("value")))
+    return station.where("n > 1").groupBy("city", "location", "parameter").agg(
+        F.count(F.lit(1)).alias("shared_times"), F.count(F.when(is_top & (F.col("tops") == 1), 1)).alias("highest_times"),
+        F.avg(F.col("value") / (others / (F.col("n") - 1))).alias("mean_ratio"),
+    )

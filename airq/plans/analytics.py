@@ -3,7 +3,7 @@ their variants, daily and rolling means, and the air-index summaries."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airq.operators import air_index, pivot, views
+from airq.operators import air_index, forecast, pivot, revisions, views
 from airq.plans import inputs
 from airq.plans.sql_fragments import (
     CITY_WIDE_SQL,
@@ -95,6 +95,15 @@ def city_pm25_rolling_24h(spark: SparkSession, source_dir: str) -> DataFrame:
     return pivot.rolling_mean(inputs.city_wide(spark, source_dir), "pm25", 86400)
 
 
+def daily_mean_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each city's daily mean PM2.5 as known on every arrival day that brought rows for it."""
+    return revisions.daily_mean_revisions(inputs.clean_rows(spark, source_dir, keep=("arrived_at",)))
+
+
+def city_pm25_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hourly PM2.5 of the last seven local days, forecast for each city from earlier days."""
+    return forecast.forecast(forecast.hourly_series(inputs.city_wide(spark, source_dir)))
+
 
 # Reference queries (DuckDB) stating what each job returns.
 
@@ -267,3 +276,21 @@ SELECT city, year, month, day, count(*) AS hours_reported,
        count(*) FILTER (WHERE pm25_max > 30) AS hours_above_medium,
        count(*) FILTER (WHERE pm25_max > 55) AS hours_above_high
 FROM hourly GROUP BY 1, 2, 3, 4"""
+
+
+# Aggregates the rows known by each arrival day anew.
+DAILY_MEAN_REVISIONS_SQL = "WITH " + CLEAN_READINGS_SQL.replace("SELECT location, source_file,", "SELECT location, source_file, arrived_at,") + """,
+arrivals AS (
+  SELECT DISTINCT city, year, month, day, (arrived_at AT TIME ZONE 'UTC')::DATE AS arrival_day FROM clean
+),
+known AS (
+  SELECT a.city, a.year, a.month, a.day, a.arrival_day, c.local_time, max(CASE WHEN parameter = 'pm25' THEN value ELSE 0 END) AS pm25
+  FROM arrivals a JOIN clean c
+    ON a.city IS NOT DISTINCT FROM c.city AND a.year IS NOT DISTINCT FROM c.year AND a.month IS NOT DISTINCT FROM c.month
+   AND a.day IS NOT DISTINCT FROM c.day AND (c.arrived_at AT TIME ZONE 'UTC')::DATE <= a.arrival_day
+  GROUP BY ALL
+),
+means AS (
+  SELECT city, year, month, day, arrival_day, avg(pm25) AS pm25_avg, count(*) AS reading_times FROM known GROUP BY ALL
+)
+SELECT *, lag(pm25_avg) OVER (PARTITION BY city, year, month, day ORDER BY arrival_day) AS previous_pm25_avg FROM means"""

@@ -4,6 +4,7 @@ and monthly PM2.5 statistics."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airq import functions as AF
 from airq.operators import stations
 from airq.plans import inputs
 from airq.plans.sql_fragments import CLEAN_READINGS_SQL, TYPED_READINGS_SQL
@@ -55,6 +56,12 @@ def station_unit_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return stations.unit_conflicts(tables.read_measurements(spark, source_dir))
 
 
+def station_influence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per station and pollutant: shared reading times, those at which it alone sets its city's figure, and its ratio to the others."""
+    rows = inputs.clean_rows(spark, source_dir, keep=("location",)).where("city is not null and local_time is not null")
+    return stations.influence(rows.withColumn("value", AF.to_ppm("parameter", "value", "unit")))
+
+
 # Reference queries (DuckDB) stating what each job returns.
 
 STATION_UNIT_CONFLICTS_SQL = """
@@ -117,3 +124,22 @@ monthly AS (
 SELECT m.city, m.year, m.month, m.pm25_avg, p.pm25_avg AS prev_pm25_avg, m.pm25_avg - p.pm25_avg AS change
 FROM monthly m LEFT JOIN monthly p
   ON p.city = m.city AND p.year * 12 + p.month + 1 = m.year * 12 + m.month"""
+
+
+# Compares every station with each other one of its city at the same time.
+STATION_INFLUENCE_SQL = "WITH " + CLEAN_READINGS_SQL + """,
+station AS (
+  SELECT city, location, parameter, local_time,
+         max(CASE WHEN unit = 'µg/m³' AND parameter = 'co' THEN value * 0.000873
+                  WHEN unit = 'µg/m³' AND parameter = 'so2' THEN value * 0.000382 ELSE value END) AS value
+  FROM clean WHERE city IS NOT NULL AND local_time IS NOT NULL GROUP BY ALL
+),
+compared AS (
+  SELECT a.city, a.location, a.parameter, a.local_time, a.value, max(b.value) AS highest_other, avg(b.value) AS mean_other
+  FROM station a JOIN station b
+    ON a.city = b.city AND a.parameter = b.parameter AND a.local_time = b.local_time AND a.location IS DISTINCT FROM b.location
+  GROUP BY ALL
+)
+SELECT city, location, parameter, count(*) AS shared_times, count(*) FILTER (WHERE value > highest_other) AS highest_times,
+       avg(value / mean_other) AS mean_ratio
+FROM compared GROUP BY ALL"""

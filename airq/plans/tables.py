@@ -38,6 +38,8 @@ CURATED_TABLE = "curated_measurements"
 QUARANTINE_TABLE = "quarantined_readings"
 EXPORT_REPORTS = "export_reports"
 AIR_INDEX_DATASET = "country_air_index_dataset"
+#: The note that a stored table keeps about the input it was built from.
+INPUT_STATE = "airq.input.state"
 
 
 STORED_SCHEMAS = {
@@ -128,13 +130,28 @@ def country_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_curated_table(spark: SparkSession, source_dir: str) -> str:
     """Write the curated table, register it in the catalog and return its folder."""
+    state = input_state(spark, source_dir)
     clean = readings.clean(tables.read_measurements(spark, source_dir))
     path = write_curated_table(spark, clean, tables.read_countries(spark, source_dir))
     register(spark, CURATED_TABLE, path)
-    register(spark, _curated_of(source_dir), path)
+    _remember_curated(spark, source_dir, path, state)
     return path
 
 
+def input_state(spark: SparkSession, source_dir: str) -> str:
+    """What tells whether readings or countries of an input were added or changed: rows, arrivals and list."""
+    arrived = F.unix_micros("arrived_at")
+    found = tables.read_measurements(spark, source_dir).agg(F.count(F.lit(1)), F.max(arrived), F.sum(F.xxhash64(arrived).cast("decimal(38,0)"))).first()
+    countries = tables.read_countries(spark, source_dir)
+    listed = countries.agg(F.sum(F.xxhash64(*countries.columns).cast("decimal(38,0)"))).first()
+    return "/".join(map(str, (*found, *listed)))
+
+
+def _remember_curated(spark: SparkSession, source_dir: str, path: str, state: str) -> None:
+    register(spark, _curated_of(source_dir), path)
+    catalog.set_property(spark, _curated_of(source_dir), INPUT_STATE, state)
+
+
 def _curated_of(source_dir: str) -> str:
     """The entry that keeps the curated table of one input apart from those of others."""
     name = f"{CURATED_TABLE}_{storage.input_key(source_dir)}"
@@ -143,8 +160,10 @@ def _curated_of(source_dir: str) -> str:
 
 
 def stored_curated_table(spark: SparkSession, source_dir: str) -> str:
-    """The folder of the curated table of an input, which is built only if there is none yet."""
-    return catalog.table_location(spark, _curated_of(source_dir)) or build_curated_table(spark, source_dir)
+    """The folder of the curated table of an input, which is built if there is none yet or the input has changed since."""
+    if catalog.table_property(spark, _curated_of(source_dir), INPUT_STATE) == input_state(spark, source_dir):
+        return catalog.table_location(spark, _curated_of(source_dir))
+    return build_curated_table(spark, source_dir)
 
 
 def curate_measurements(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -155,18 +174,21 @@ def curate_measurements(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_batch_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """The whole batch pipeline: clean, reject, country and curated tables,
     catalog registration and the four views.  Returns the curated rows."""
-    return ingest(spark, tables.read_measurements(spark, source_dir), tables.read_countries(spark, source_dir), source_dir)
+    state = input_state(spark, source_dir)
+    curated = ingest(spark, tables.read_measurements(spark, source_dir), tables.read_countries(spark, source_dir))
+    _remember_curated(spark, source_dir, catalog.table_location(spark, CURATED_TABLE), state)
+    return curated
 
 
 def ingest_csv_folders(spark: SparkSession, source_dir: str) -> DataFrame:
     """The whole batch pipeline over delivered files: readings as CSV in dated
     folders under `readings`, and the country list `countries.csv`."""
     raw = tables.read_readings_csv(spark, f"{source_dir.rstrip('/')}/readings")
-    return ingest(spark, raw, tables.read_countries_csv(spark, f"{source_dir.rstrip('/')}/countries.csv"), source_dir)
+    return ingest(spark, raw, tables.read_countries_csv(spark, f"{source_dir.rstrip('/')}/countries.csv"))
 
 
-def ingest(spark: SparkSession, raw: DataFrame, countries: DataFrame, source_dir: str) -> DataFrame:
-    """Store all tables of the readings and countries found in `source_dir`; returns the curated rows."""
+def ingest(spark: SparkSession, raw: DataFrame, countries: DataFrame) -> DataFrame:
+    """Store all tables of these readings and countries; returns the curated rows."""
     path = write_clean_and_reject_tables(spark, raw)
     country_path = write_country_table(spark, countries)
     clean = outcome_rows(spark, path, "clean")
@@ -178,8 +200,7 @@ def ingest(spark: SparkSession, raw: DataFrame, countries: DataFrame, source_dir
             none = storage.new_version(spark, name)
             spark.createDataFrame([], schemas.CLEAN_TABLE).write.parquet(none)
             register(spark, name, none)
-    for name in (CURATED_TABLE, _curated_of(source_dir)):
-        register(spark, name, curated_path)
+    register(spark, CURATED_TABLE, curated_path)
     curated = read_version(spark, CURATED_TABLE, curated_path)
     catalog.register_views(spark, curated, views.VIEWS)
     return curated.select(*schemas.CURATED_COLUMNS)

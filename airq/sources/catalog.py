@@ -6,6 +6,7 @@ new date partitions and adds new columns; it never drops a column.
 
 import threading
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -91,11 +92,49 @@ def register_views(spark: SparkSession, table: str | DataFrame, views: dict) ->
     return names
 
 
+def store_views(spark: SparkSession, views: dict[str, str]) -> None:
+    """Create or replace views from SQL text that every session of the catalog can read."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {DATABASE}")
+    for name, text in views.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {qualified(name)} AS {text}")
+
+
+def register_csv(spark: SparkSession, name: str, path: str, schema: StructType) -> str:
+    """Let the table `name` read the CSV folder at `path`; an earlier definition is replaced and its files stay."""
+    full = qualified(name)
+    with _entries:
+        spark.sql(f"DROP TABLE IF EXISTS {full}")
+        spark.catalog.createTable(full, source="csv", schema=schema, path=path, **CSV_OPTIONS)
+    return full
+
+
+def bytes_read(spark: SparkSession, tag: str) -> int:
+    """The bytes that all jobs with a tag have read from storage, from the metrics of their tasks."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    jobs = context.statusTracker().getJobIdsForTag(tag)
+    stages = {stage for job in jobs for stage in spark.sparkContext.statusTracker().getJobInfo(job).stageIds}
+    return sum(context.statusStore().lastStageAttempt(stage).inputBytes() for stage in stages)
+
+
+def set_property(spark: SparkSession, name: str, key: str, value: str) -> None:
+    """Keep a note with a table's entry."""
+    spark.sql(f"ALTER TABLE {qualified(name)} SET TBLPROPERTIES ('{key}' = '{value}')")
+
+
+def table_property(spark: SparkSession, name: str, key: str) -> str | None:
+    """A note kept with a table's entry; None without the note or the entry."""
+    if not spark.catalog.tableExists(qualified(name)):
+        return None
+    found = {row["key"]: row["value"] for row in spark.sql(f"SHOW TBLPROPERTIES {qualified(name)}").collect()}
+    return found.get(key)
+
+
 def export_query(spark: SparkSession, query, path: str):
     """Run a view name, SQL text or DataFrame and store the result as CSV at `path`.
 
     Returns the stored rows read back and a report with the elapsed seconds
-    and the bytes of input files the query read.
+    and the bytes that the query read.
     """
     if isinstance(query, DataFrame):
         df = query
@@ -103,10 +142,13 @@ def export_query(spark: SparkSession, query, path: str):
         df = spark.table(query)
     else:
         df = spark.sql(query)
-    started = time.monotonic()
-    files.write_csv(df, path)
-    elapsed = time.monotonic() - started
-    report = {"elapsed_seconds": elapsed, "bytes_read": files.file_bytes(spark, df.inputFiles())}
+    started, tag = time.monotonic(), f"export-{uuid.uuid4().hex}"
+    spark.sparkContext.addJobTag(tag)
+    try:
+        files.write_csv(df, path)
+    finally:
+        spark.sparkContext.removeJobTag(tag)
+    report = {"elapsed_seconds": time.monotonic() - started, "bytes_read": bytes_read(spark, tag)}
     stored = spark.read.schema(df.schema).options(**CSV_OPTIONS).csv(path)
     return stored, report
 
