@@ -17,11 +17,15 @@ damaged segments comes back with a null payload.
 import uuid
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from airq.llm.bitset import bit_set, may_hold
+from airq.llm.lineage import cut
+
 VERSION = "WARC/1.1\r\n"
 SEGMENT = 64 * 1024
 CHUNK = 16 * 1024
@@ -84,17 +88,34 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     """Write `pages` (page_id, url, html) as WARC files under `path`.
 
     Of pages with equal payloads of at least `least_bytes`, that with the lowest
-    page_id is a response and the others revisit it.
+    page_id (null last) is a response and the others revisit it.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     digested = pages.select("page_id", "url", "html", payload_digest(payload).alias("digest"), F.octet_length(payload).alias("bytes"))
-    first = digested.where(F.col("bytes") >= least_bytes).groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min("page_id").alias("first")).where("n > 1").select("digest", "first")
-    # Only repeated payloads are looked up, by digest and page.
-    again = digested.where(F.col("bytes") >= least_bytes).select("digest", "page_id").join(first, "digest").where("page_id is null or page_id > first").where("first is not null").distinct()
-    marked = digested.alias("p").join(
-        again.alias("a"), (F.col("p.digest") == F.col("a.digest")) & F.col("p.page_id").eqNullSafe(F.col("a.page_id")), "left"
-    ).select("p.page_id", "p.url", F.when(F.col("a.digest").isNull(), F.col("p.html")).alias("html"), "p.digest", F.col("a.digest").isNotNull().alias("revisits"))
-    marked.mapInArrow(_records, "value string").write.option("lineSep", "\r\n\r\n").text(path)
+    hashed = F.xxhash64("digest")
+    counts = cut(digested.where(F.col("bytes") >= least_bytes).groupBy(hashed.alias("hash")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash"))
+    bits = bit_set(counts, min(max(counts.count().bit_length() + 4, 12), 28))
+    # Most payloads occur once and are written from where they are read; only those that may repeat are moved.
+    repeats = _in_set(bits)(hashed) & (F.col("bytes") >= least_bytes)
+    once = digested.where(~repeats).select("page_id", "url", "html", "digest", F.lit(False).alias("revisits"))
+    again = digested.where(repeats)
+    place = F.struct(F.col("page_id").isNull().alias("missing"), "page_id", "url")
+    first = again.groupBy("digest").agg(F.min(place).alias("first"), F.max("html").alias("html"))
+    responses = first.select("first.page_id", "first.url", "html", "digest", F.lit(False).alias("revisits"))
+    # Equal rows are counted, so that exactly one of all is the response.
+    copies = again.groupBy("digest", "page_id", "url").agg(F.count(F.lit(1)).cast("int").alias("n"), F.min(place).alias("own"))
+    left = F.col("n") - F.col("own").eqNullSafe(F.col("first")).cast("int")
+    others = copies.join(first.select("digest", "first"), "digest").where(left > 0).withColumn("copy", F.explode(F.sequence(F.lit(1), left)))
+    revisits = others.select("page_id", "url", F.lit(None).cast("string").alias("html"), "digest", F.lit(True).alias("revisits"))
+    once.unionByName(responses).unionByName(revisits).mapInArrow(_records, "value string").write.option("lineSep", "\r\n\r\n").text(path)
+
+
+def _in_set(bits: np.ndarray):
+    @F.arrow_udf(T.BooleanType())
+    def found(hashes: pa.Array) -> pa.Array:
+        return pa.array(may_hold(bits, hashes.to_numpy(zero_copy_only=False).view(np.uint64)))
+
+    return found
 
 
 def _unchunked(body: bytes) -> bytes | None:

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airq.llm.bitset import bit_set, may_hold
+from airq.llm.columns import own_columns_kept
 from airq.llm.lineage import cut
 from airq.llm.wordhash import Words, mix, sequences, slices, words
 from airq.operators.enrich import sized_broadcast
@@ -165,6 +166,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, keep: list[str]) -> Dat
     )
 
 
+@own_columns_kept
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of `docs` whose text holds no benchmark passage.
 

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airq.llm.columns import own_columns_kept
 from airq.llm.lineage import cut
 from airq.llm.wordhash import slices, text_bytes
 from airq.operators.enrich import sized_broadcast
@@ -32,8 +33,9 @@ UNKNOWN = "und"
 #: Rows of each language from which its letter counts are fitted.
 SAMPLE_ROWS = 2_000
 KINDS = 1 << 14
-#: Languages scored at once, which bounds the memory for a slice of texts.
-SCORED_AT_ONCE = 32
+#: Languages and bytes of text scored at once: each pair of them needs a number in memory.
+SCORED_AT_ONCE = 16
+SCORED_BYTES = 64 << 10
 #: Neighbouring sequences share letters, so each counts for less than an independent one.
 WEIGHT = 0.3
 DECLARED_RIGHT = 0.9
@@ -107,7 +109,7 @@ def _scorer(likelihood: np.ndarray):
     @F.arrow_udf("array<double>")
     def score(texts: pa.Array) -> pa.Array:
         parts = []
-        for batch in slices([pa.RecordBatch.from_arrays([texts], ["text"])], "text"):
+        for batch in slices([pa.RecordBatch.from_arrays([texts], ["text"])], "text", SCORED_BYTES):
             kinds, offsets = _letter_kinds(batch.column("text"))
             sums = np.zeros((batch.num_rows, likelihood.shape[1]))
             filled = np.flatnonzero(np.diff(offsets))
@@ -153,6 +155,7 @@ def _origins(found: DataFrame, n: int) -> DataFrame:
     )
 
 
+@own_columns_kept
 def identified(docs: DataFrame, text: str = "text", declared: str = "lang", host: str = "source", sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """`docs` with `language` and its probability `confidence`; `und` for a text that fits none."""
     names, likelihood = fit(docs.select(F.col(text).alias("text"), F.lower(declared).alias("declared")), sample_rows)
@@ -184,8 +187,7 @@ def identified(docs: DataFrame, text: str = "text", declared: str = "lang", host
     )
 
 
+@own_columns_kept
 def in_known_language(docs: DataFrame) -> DataFrame:
     """The rows of `docs` whose text is in one of the corpus's languages."""
-    return identified(docs.withColumnsRenamed({c: f"kept_{c}" for c in docs.columns if c in ("language", "confidence")})).where(
-        F.col("language") != UNKNOWN
-    ).drop("language", "confidence").toDF(*docs.columns)
+    return identified(docs).where(F.col("language") != UNKNOWN).select(*docs.columns)

@@ -5,9 +5,9 @@ are built where the rows are and merged by aggregation, so a line on every page
 of the corpus costs one small sketch for each task.  Lines whose estimate is
 near the limit are counted exactly.
 
-A line is removed where it stands beside other text.  A text that would lose
-more than half of its characters is a copy of a spread text, not a page with
-boilerplate, and is left as it is.
+Menus, notices and the like are short or stand between other text.  A text that would
+lose more than half of its characters, with a long unbroken run of spread lines among
+them, is a copy of a spread text, not a page with boilerplate, and is left as it is.
 
 Cases: lines are compared without white space at their ends; lines shorter than
 `SHORTEST` characters never count as boilerplate; a null site is no site; a null
@@ -17,10 +17,13 @@ text stays null; a line that repeats inside a text goes each time.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airq.llm.columns import own_columns_kept
 from airq.llm.lineage import cut
 
 SITES = 10
 SHORTEST = 20
+#: Characters in an unbroken run of spread lines that tell a copied text from boilerplate.
+COPIED_RUN = 600
 #: Half the width of the band, as a part of the limit, in which sites are counted exactly;
 #: an estimate is off by more with a probability below one in a thousand.
 BAND = 0.06
@@ -48,6 +51,7 @@ def spread_lines(docs: DataFrame, sites: int = SITES) -> DataFrame:
     return estimates.where(F.col("sites") > sites + band).select("line").unionByName(exact.where(F.col("sites") >= sites).select("line"))
 
 
+@own_columns_kept
 def without_spread_lines(docs: DataFrame, site: str = "source", sites: int = SITES) -> DataFrame:
     """`docs` with boilerplate lines taken out of `text`, and `removed_lines`, their number."""
     spread = cut(spread_lines(docs.select("text", F.col(site).alias("site")), sites))
@@ -56,9 +60,13 @@ def without_spread_lines(docs: DataFrame, site: str = "source", sites: int = SIT
     drop = own.select("_of", _line_hash(F.col("line")).alias("line")).distinct().join(spread, "line").groupBy("_of").agg(F.collect_set("line").alias("_drop"))
     marked = docs.join(drop, F.xxhash64("text") == F.col("_of"), "left")
     lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda x: ~((F.length(F.trim(x)) >= SHORTEST) & F.array_contains("_drop", _line_hash(x))))
+    goes = lambda x: (F.length(F.trim(x)) >= SHORTEST) & F.array_contains("_drop", _line_hash(x))
+    kept = F.filter(lines, lambda x: ~goes(x))
+    run = F.struct(F.lit(0).alias("now"), F.lit(0).alias("longest"))
+    longer = lambda done, x: F.when(goes(x), done.now + F.length(x)).when(F.trim(x) == "", done.now).otherwise(0)
+    longest = F.aggregate(lines, run, lambda done, x: F.struct(longer(done, x).alias("now"), F.greatest(done.longest, longer(done, x)).alias("longest")), lambda done: done.longest)
     cleaned = marked.withColumn("_kept", F.when(F.col("_drop").isNotNull(), kept)).withColumn("_text", F.array_join("_kept", "\n"))
-    changes = F.col("_text").isNotNull() & (F.length("_text") * 2 >= F.length("text"))
+    changes = F.col("_text").isNotNull() & ((F.length("_text") * 2 >= F.length("text")) | (longest < COPIED_RUN))
     others = [F.col(f"`{c}`") for c in docs.columns if c not in ("text", "removed_lines")]
     return cleaned.select(
         *others, F.when(changes, F.col("_text")).otherwise(F.col("text")).alias("text"),

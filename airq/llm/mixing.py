@@ -18,6 +18,7 @@ completely share one key and are taken alike, also where the budget ends.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airq.llm.columns import own_columns_kept
 from airq.llm.lineage import cut
 from airq.operators.enrich import sized_broadcast
 
@@ -109,6 +110,7 @@ def _with_cuts(sized: DataFrame, cuts: DataFrame) -> DataFrame:
     )
 
 
+@own_columns_kept
 def mix_plan(docs: DataFrame, weigh=cycled_weights, share: float = 1.0, max_repeats: float = MAX_REPEATS) -> DataFrame:
     """Per document: doc_id, source, size, source_size, target, and the words `taken` (repeats counted)."""
     sized = cut(keyed(docs.select("doc_id", "text", "source")).select("doc_id", "source", "_size", "_key"))
@@ -125,6 +127,7 @@ def first_words(text: Column, n: Column) -> Column:
     return F.array_join(F.slice(pieces, F.lit(1), n.cast("int")), "")
 
 
+@own_columns_kept
 def mixed_documents(docs: DataFrame, weigh=cycled_weights, share: float = 1.0, max_repeats: float = MAX_REPEATS) -> DataFrame:
     """The mixed training set: the columns of `docs`, one row for each time a document is taken.
 

@@ -9,7 +9,7 @@ So are numbers, dates and paths of short words, whose separators cost tokens, an
 letters without a digit below 20 characters, as rare words compress as badly.
 
 Spans are in characters, with the end excluded.  Cases: a null or empty text has
-no spans; a found random string that touches a span of a known form is left out.
+no spans; of a string that touches spans of known forms, the parts beside them are judged.
 """
 
 import base64
@@ -39,7 +39,7 @@ DIGEST = re.compile(r"[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-
 UUID = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", re.I)
 #: Numbers, dates and short words, unless lower case, upper case and digits come together as in grouped keys.
 PLAIN = re.compile(r"(?!(?=.*[a-z])(?=.*[A-Z]).*[0-9])(([A-Za-z]{1,4}|[0-9]+(T[0-9]+)?Z?)?[+/_=-])*([A-Za-z]{1,4}|[0-9]+(T[0-9]+)?Z?)?")
-LONGEST_WORD = 19
+SHORTEST, LONGEST_WORD = 16, 19
 CHARACTERS_PER_TOKEN = 2.0
 TOKEN_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPANS = "array<struct<kind:string,start:bigint,end:bigint>>"
@@ -69,9 +69,13 @@ def spans_of(text: str, hints: set[str], encoding: tiktoken.Encoding) -> list[tu
         if len(m[group]) >= length
     ]
     if "random" in hints:
+        known = sorted((start, end) for start, _, _, end in found)
         for m in RANDOM.finditer(text):
-            if not any(start < m.end() and m.start() < end for start, _, _, end in found) and looks_random(m[0], encoding):
-                found.append((m.start(), len(FORMS), "random", m.end()))
+            start = m.start()
+            for other, end in [*((a, b) for a, b in known if a < m.end() and m.start() < b), (m.end(), m.end())]:
+                if other - start >= SHORTEST and looks_random(text[start:other], encoding):
+                    found.append((start, len(FORMS), "random", other))
+                start = max(start, end)
     return [(kind, start, end) for start, _, kind, end in sorted(found)]
 
 
