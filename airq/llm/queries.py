@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from airq.llm import archives, bytepairs, decontamination, extraction, languages, lines, mixing, repeats, secrets, similarity, whitening
 from airq.llm.lineage import cut
+from airq.llm.wordhash import small_batches
 from airq.sources.storage import checkpoint_root
 
 
 def _table(spark: SparkSession, source: str, name: str) -> DataFrame:
+    small_batches(spark)
     return spark.read.parquet(f"{source}/{name}.parquet")
 
 
