@@ -18,7 +18,9 @@ bytes that are no valid UTF-8 are decoded as U+FFFD.
 
 import base64
 import codecs
+from collections.abc import Iterable
 from functools import lru_cache
+from itertools import chain
 
 import pyarrow as pa
 import regex
@@ -65,7 +67,8 @@ class Transducer:
                     self.depth.append(self.depth[node] + 1)
                 node = self.next[place]
             self.token_at[node] = rank
-        self.encode = lru_cache(PIECES_KEPT)(self.read)
+        #: The tokens of a piece of text; those of frequent pieces are remembered.
+        self.encode = lru_cache(PIECES_KEPT)(lambda piece: self.read(piece.encode()))
         self.restart()
 
     def restart(self):
@@ -171,10 +174,7 @@ def encoder(content: bytes, pattern: str = PATTERN):
         for batch in slices([pa.RecordBatch.from_arrays([texts], ["text"])], "text"):
             rows = []
             for text in batch.column("text").to_pylist():
-                ids: list[int] = []
-                for piece in pieces.findall(text or ""):
-                    ids += transducer.encode(piece.encode())
-                rows.append(ids)
+                rows.append(list(chain.from_iterable(map(transducer.encode, pieces.findall(text or "")))))
             parts.append(pa.array(rows, pa.list_(pa.int32())))
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
@@ -191,16 +191,25 @@ class StreamDecoder:
     def __init__(self, bytes_of: dict[int, bytes]):
         self.bytes_of = bytes_of
         self.machine = codecs.getincrementaldecoder("utf-8")("replace")
-        self.moves: dict[tuple[bytes, int], tuple[str, bytes]] = {}
+        #: By waiting bytes and token: the text that comes, and the bytes that wait then.
+        self.moves: dict[bytes, dict[int, tuple[str, bytes]]] = {}
         self.waiting = b""
 
-    def feed(self, token: int) -> str:
-        place = (self.waiting, token)
-        if place not in self.moves:
-            self.machine.setstate((self.waiting, 0))
-            self.moves[place] = (self.machine.decode(self.bytes_of[token]), self.machine.getstate()[0])
-        text, self.waiting = self.moves[place]
-        return text
+    def learn(self, token: int) -> tuple[str, bytes]:
+        self.machine.setstate((self.waiting, 0))
+        move = self.machine.decode(self.bytes_of[token]), self.machine.getstate()[0]
+        self.moves.setdefault(self.waiting, {})[token] = move
+        return move
+
+    def feed(self, tokens: Iterable[int]) -> str:
+        """The text that is complete with these tokens."""
+        parts, moves = [], self.moves.setdefault(self.waiting, {})
+        for token in tokens:
+            text, waiting = moves.get(token) or self.learn(token)
+            parts.append(text)
+            if waiting != self.waiting:
+                self.waiting, moves = waiting, self.moves.setdefault(waiting, {})
+        return "".join(parts)
 
     def end(self) -> str:
         """What is left at the end of a text; the next token begins another one."""
@@ -219,7 +228,7 @@ def decoder(content: bytes):
     @F.arrow_udf(T.StringType())
     def decoded(ids: pa.Array) -> pa.Array:
         stream = _stream_decoder(content)
-        return pa.array(["".join(map(stream.feed, row or ())) + stream.end() for row in (one.as_py() for one in ids)], pa.string())
+        return pa.array([stream.feed(row or ()) + stream.end() for row in ids.to_pylist()], pa.string())
 
     return decoded
 

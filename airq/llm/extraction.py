@@ -49,6 +49,9 @@ WRAPPERS = frozenset("form div section table tbody tr td center span".split())
 #: Classes of text that can be longer than the article beside it.
 LONG_CLASS = re.compile(r"comment|disqus|cookie|consent|related", re.I)
 CLOSED_BY_NEXT = {"p": "p", "li": "li", "dt": "dd", "dd": "dt", "tr": "tr", "td": "td", "th": "td", "option": "option"}
+ARTICLE = re.compile(r"(article|main)(\.|$)")
+#: Elements around a block that place it in a page's tree; deeper ones don't tell blocks apart.
+DEEPEST = 60
 SAME_ON = 0.9
 #: Texts counted for each node. A count is short by less than one in so many of its pages.
 COUNTED = 10
@@ -71,7 +74,8 @@ class _Page(HTMLParser):
         text = " ".join("".join(self.parts).split())
         self.parts = []
         if text:
-            path = tuple(key for name, key, _ in self.open if name not in INLINE)
+            path = [key for name, key, _ in self.open if name not in INLINE]
+            path = (*path[:DEEPEST], *(key for key in path[DEEPEST:] if ARTICLE.match(key)))[: DEEPEST + 1]
             self.blocks.append((path, tuple(out for _, _, out in self.open if out), text))
 
     def handle_starttag(self, tag, attrs):
@@ -123,7 +127,7 @@ class _Page(HTMLParser):
 
 
 def _in_article(path: tuple[str, ...]) -> bool:
-    return any(re.match(r"(article|main)(\.|$)", key) for key in path)
+    return any(map(ARTICLE.match, path))
 
 
 def page_blocks(html: str) -> list[tuple[tuple[str, ...], bool, str]]:
@@ -220,9 +224,9 @@ def _merge_trees(trees: pd.DataFrame) -> pd.DataFrame:
 def main_text(html: str, template: set[str]) -> str:
     """The article of a page, without what is left out and without the texts of its host's template."""
     blocks = page_blocks(html)
-    bounded = [b for b in blocks if _in_article(b[0])] or blocks
-    content = [(path, text) for path, out, text in bounded if not out]
-    if template:
+    inside = [b for b in blocks if _in_article(b[0])]
+    content = [(path, text) for path, out, text in inside or blocks if not out]
+    if template and not inside:  # what an article element holds is content, also if other pages have it too
         by_path: dict[tuple, list[str]] = {}
         for path, _, text in blocks:
             by_path.setdefault(path, []).append(text)

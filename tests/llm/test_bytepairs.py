@@ -52,9 +52,9 @@ def test_any_text_has_the_usual_tokens(content, encoding, monkeypatch):
 def test_a_token_that_merging_never_reaches_stands_for_a_whole_piece():
     ranks = {bytes([i]): i for i in range(256)} | {b"abc": 256}
     transducer = bytepairs.Transducer(ranks)
-    assert transducer.encode(b"abc") == [256] and transducer.encode(b"abcd") == [97, 98, 99, 100]
+    assert transducer.encode("abc") == [256] and transducer.encode("abcd") == [97, 98, 99, 100]
 
 
 def test_unfinished_characters_wait(content):
     stream = bytepairs.StreamDecoder({0: b"\xe2\x82", 1: b"\xac!", 2: b"\xff"})
-    assert [stream.feed(0), stream.feed(1), stream.feed(2), stream.feed(0), stream.end(), stream.feed(1)] == ["", "€!", "�", "", "�", "�!"]
+    assert [stream.feed([0]), stream.feed([1]), stream.feed([2]), stream.feed([0]), stream.end(), stream.feed([1])] == ["", "€!", "�", "", "�", "�!"]
