@@ -5,10 +5,10 @@ and monthly PM2.5 statistics."""
 from pyspark.sql import DataFrame, SparkSession
 
 from airq import functions as AF
-from airq.operators import stations
+from airq.operators import percentiles, stations
 from airq.plans import inputs
 from airq.plans.sql_fragments import CLEAN_READINGS_SQL, TYPED_READINGS_SQL
-from airq.sources import tables
+from airq.sources import catalog, files, storage, tables
 
 
 def station_daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -62,6 +62,15 @@ def station_influence(spark: SparkSession, source_dir: str) -> DataFrame:
     return stations.influence(rows.withColumn("value", AF.to_ppm("parameter", "value", "unit")))
 
 
+def city_trailing_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Percentiles of each city's pollutants over the 28 days up to each day, from stored daily summaries."""
+    path = storage.new_version(spark, "daily_summaries")
+    summaries = percentiles.daily_summaries(inputs.clean_rows(spark, source_dir))
+    files.write_snapshot(summaries, path)
+    catalog.register_table(spark, "daily_summaries", path, summaries.schema, keys=())
+    return percentiles.trailing_percentiles(spark.read.schema(summaries.schema).parquet(path))
+
+
 # Reference queries (DuckDB) stating what each job returns.
 
 STATION_UNIT_CONFLICTS_SQL = """

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airq import schemas
-from airq.operators import enrich, readings, views
+from airq.operators import enrich, places, readings, views
 from airq.plans.analytics import COUNTRY_AIR_INDEX_SQL, DAILY_TOP_CITIES_SQL
 from airq.plans.sql_fragments import (
     ATTRIBUTION_SQL,
@@ -277,6 +277,22 @@ def curated_for_dates(
     return read_dates(spark, stored_curated_table(spark, source_dir), start, end).select(*schemas.CURATED_COLUMNS)
 
 
+def curated_for_area(
+    spark: SparkSession, source_dir: str, latitudes=(25, 60), longitudes=(-10, 50), start: str = "2024-03-18", end: str = "2024-03-31"
+) -> DataFrame:
+    """Curated rows of a map area and of the local dates from `start` to `end`, from a copy of the table laid out by place and time."""
+    source = stored_curated_table(spark, source_dir)
+    name = f"curated_by_place_{storage.input_key(source_dir)}"
+    path = catalog.table_location(spark, name)
+    if path is None or catalog.table_property(spark, name, INPUT_STATE) != source:
+        path = storage.new_version(spark, "curated_by_place")
+        rows = places.by_place_and_time(read_version(spark, CURATED_TABLE, source))
+        rows.write.partitionBy(*schemas.DATE_PARTITIONS).parquet(path)
+        catalog.register_table(spark, name, path, schemas.CURATED_TABLE)
+        catalog.set_property(spark, name, INPUT_STATE, source)
+    return read_dates(spark, path, start, end).where(places.inside(latitudes, longitudes)).select(*schemas.CURATED_COLUMNS)
+
+
 def read_dates(spark: SparkSession, path: str, start: str, end: str, schema=schemas.CURATED_TABLE) -> DataFrame:
     """Rows of a date-partitioned table between two dates, pruned to their partitions."""
     first, last = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
@@ -313,6 +329,10 @@ RUN_BATCH_INGEST_SQL = CURATE_MEASUREMENTS_SQL
 CURATED_FOR_DATES_SQL = CURATE_MEASUREMENTS_SQL + """
 WHERE make_date(year, month, day) BETWEEN DATE '2024-03-31' AND DATE '2024-04-01'"""
 
+CURATED_FOR_AREA_SQL = CURATE_MEASUREMENTS_SQL + """
+WHERE make_date(year, month, day) BETWEEN DATE '2024-03-18' AND DATE '2024-03-31'
+  AND latitude BETWEEN 25 AND 60 AND longitude BETWEEN -10 AND 50"""
+
 VALIDATE_RAW_READINGS_SQL = f"""
 SELECT location, utc, local, parameter, value, source_file,
        list_filter([
