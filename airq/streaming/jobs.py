@@ -13,13 +13,14 @@ from pyspark.sql import types as T
 from airq import functions as AF
 from airq import schemas
 from airq.operators import enrich, metrics, readings, uploads
+from airq.sources.files import rebalance
 from airq.streaming import partials
 from airq.streaming.sources import readings_stream, table_stream
 
 
 def _file_sink(df: DataFrame, path: str, checkpoint: str, keys=schemas.DATE_PARTITIONS, available_now=True, name=None):
     writer = (
-        df.writeStream.format("parquet")
+        rebalance(df, keys).writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .option("path", path)
         .partitionBy(*keys)

@@ -10,13 +10,22 @@ from airq.sources.tables import CSV_OPTIONS
 # Files may be delivered at any age.
 ANY_AGE = "36500d"
 
+# Files taken in one batch.  Deliveries come as many small files, and each batch
+# has its own cost, so the size of the files counts and not their number.
+BATCH_BYTES = 4 << 30
+
+# Tasks that look up the files of a batch; by default each file gets its own.
+LISTING_TASKS = 64
+
 
 def readings_stream(spark: SparkSession, landing: str, max_files_per_trigger=None) -> DataFrame:
     """Reading CSV files as they land (names ending in csv only), oldest first.
 
     Each row carries its file as `source_file` and the file's modification
-    time as `arrived_at`.
+    time as `arrived_at`.  A batch takes files of `BATCH_BYTES`, or as many as
+    `max_files_per_trigger`.
     """
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", LISTING_TASKS)
     reader = (
         spark.readStream.schema(schemas.READINGS_CSV)
         .options(**CSV_OPTIONS)
@@ -27,6 +36,8 @@ def readings_stream(spark: SparkSession, landing: str, max_files_per_trigger=Non
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     return reader.csv(landing).select(
         *schemas.READING_FILE_COLUMNS,
         F.col("_metadata.file_path").alias("source_file"),
