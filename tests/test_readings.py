@@ -3,6 +3,7 @@
 import datetime as dt
 
 
+from airq import schemas
 from airq.operators import readings
 from tests.rows import readings as make
 
@@ -132,3 +133,11 @@ def test_typed_columns(spark):
     assert (row.year, row.month, row.day, row.hour) == (2024, 3, 11, 8)
     assert row.value == 10.0
     assert row.attribution[0]["name"] == 'Agency, "North"'
+
+
+def test_lines_that_occur_once_are_not_shuffled_whole(spark):
+    rows = make(spark, *({"location": f"S{i % 90}", "source_file": f"f{i}.csv"} for i in range(100)))
+    marked = readings._with_repeats_marked(rows, schemas.READING_FILE_COLUMNS)
+    assert marked.where("_repeats").count() == 20
+    assert readings.deduplicate_lines(rows).count() == 90
+    assert [(r.copies, r.files) for r in readings.duplicate_lines(rows).collect()] == [(2, 2)] * 10
