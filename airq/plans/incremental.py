@@ -33,6 +33,7 @@ from airq.sources import catalog, files, storage, tables
 STAGED_READINGS = "staged_readings"
 INCREMENTAL_CLEAN_TABLE = "clean_measurements_incremental"
 MERGED_READINGS = "merged_readings"
+BUCKET_ROWS = 2_000_000
 FINISHED_DAYS = "arrival_day date, rows bigint, last_arrival bigint"
 
 
@@ -192,6 +193,17 @@ def same_line(left: DataFrame, right: DataFrame) -> F.Column:
     return cond
 
 
+def bucket_count(spark: SparkSession, path: str, rows: int) -> int:
+    """The buckets of the merged table at `path`: those it has, or for a new one, enough for so many rows.
+
+    Every round writes a file for each bucket and reading day, so small tables need few.
+    """
+    layout = f"{path}_layout"
+    if not storage.path_exists(spark, layout):
+        spark.range(rows // BUCKET_ROWS + 1, rows // BUCKET_ROWS + 2).coalesce(1).write.parquet(layout)
+    return spark.read.parquet(layout).first()[0]
+
+
 def merged_table(spark: SparkSession, name: str, path: str, buckets: int) -> str:
     """Declare the merged table: partitioned by reading day, bucketed by line hash."""
     full = catalog.qualified(name)
@@ -222,7 +234,7 @@ def merge_day(spark: SparkSession, raw: DataFrame, day: dt.date, table: str) ->
     if not days:
         return
     keys = ("line_hash", "reading_day") + schemas.READING_FILE_COLUMNS
-    lines = readings.deduplicate_lines(line_hash(rows), keys)
+    lines = readings.first_copies(line_hash(rows), keys)
     keep = F.lit(False)
     for d in days:
         keep = keep | (F.col("reading_day").isNull() if d is None else (F.col("reading_day") == F.lit(d)))
@@ -234,16 +246,16 @@ def merge_day(spark: SparkSession, raw: DataFrame, day: dt.date, table: str) ->
 def merge_new_readings(spark: SparkSession, source_dir: str, buckets=None) -> DataFrame:
     """Merge each new arrival day's lines into the de-duplicated readings table.
 
-    The bucket count defaults to the session's shuffle partitions when the
-    table is first made; it is part of the table's name, since its files are
-    laid out by it.
+    The bucket count follows from the rows when the table is first made; a given one
+    is part of the table's name, since its files are laid out by it.
     """
     raw = tables.read_measurements(spark, source_dir)
-    buckets = int(buckets or spark.conf.get("spark.sql.shuffle.partitions"))
-    name = f"{MERGED_READINGS}_{storage.input_key(source_dir)}_{buckets}b"
+    name = f"{MERGED_READINGS}_{storage.input_key(source_dir)}" + (f"_{int(buckets)}b" if buckets else "")
     path = storage.table_path(spark, name)
-    table, record = merged_table(spark, name, path, buckets), f"{path}_finished"
-    for day in unfinished_days(spark, raw, record, path):
+    record = f"{path}_finished"
+    new = unfinished_days(spark, raw, record, path)
+    table = merged_table(spark, name, path, buckets or bucket_count(spark, path, sum(day.rows for day in new)))
+    for day in new:
         merge_day(spark, raw, day.arrival_day, table)
         finish_day(spark, day, record)
     return spark.table(table).select(*schemas.MEASUREMENTS.fieldNames())
