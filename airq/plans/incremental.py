@@ -1,11 +1,11 @@
 """Incremental maintenance, one arrival day after another.
 
 `incremental_partition_rebuild` keeps the clean table current by rebuilding
-only the local dates that each day's files touch.  Every day's rows are first
-staged in a table partitioned by local date and arrival day, so a rebuild
-reads only the staged partitions of its touched dates instead of every file
-received so far.  Both writes replace whole partitions, so replaying a day
-changes nothing.
+only the local dates that each day's files touch.  All new rows are first typed
+and staged, in one pass, in a table partitioned by arrival day and local date, so
+a rebuild copies the staged partitions of its touched dates instead of typing
+every file received so far.  Both writes replace whole partitions, so replaying a
+day changes nothing.
 
 `merge_new_readings` keeps a table of distinct reading lines.  Each day's
 lines are de-duplicated (earliest copy wins), then only the lines not stored
@@ -30,8 +30,8 @@ from airq.plans.readings import DEDUPLICATED_MEASUREMENTS_SQL
 from airq.plans.tables import CLEAN_MEASUREMENTS_SQL
 from airq.sources import catalog, files, storage, tables
 
-STAGED_READINGS = "staged_readings"
-INCREMENTAL_CLEAN_TABLE = "clean_measurements_incremental"
+STAGED_READINGS = "staged_typed_readings"
+INCREMENTAL_CLEAN_TABLE = "clean_measurements_by_arrival"
 MERGED_READINGS = "merged_readings"
 BUCKET_ROWS = 2_000_000
 FINISHED_DAYS = "arrival_day date, rows bigint, last_arrival bigint"
@@ -95,13 +95,7 @@ def _read_partitions(spark: SparkSession, base: str, patterns, schema=None) -> D
 
 
 STAGED_SCHEMA = T.StructType(
-    schemas.MEASUREMENTS.fields
-    + [
-        T.StructField("arrival_day", T.DateType()),
-        T.StructField("year", T.IntegerType()),
-        T.StructField("month", T.IntegerType()),
-        T.StructField("day", T.IntegerType()),
-    ]
+    schemas.CLEAN_TABLE.fields + [T.StructField("is_clean", T.BooleanType()), T.StructField("arrival_day", T.DateType())]
 )
 
 
@@ -122,21 +116,14 @@ def staged_dates(spark: SparkSession, staged_path: str, day: dt.date) -> list:
     return sorted(dates, key=repr)
 
 
-def rebuild_day(spark: SparkSession, raw: DataFrame, day: dt.date, staged_path: str, table_path: str) -> list:
-    """One round: stage the day's rows, then rebuild the local dates they touch
-    from every staged file, that is every file received so far.  Replaying
-    any earlier day therefore rebuilds its dates to the same rows."""
-    wall = AF.wall_clock("local")
-    todays = arrived_on(raw, day).select(
-        "*",
-        F.lit(day).alias("arrival_day"),
-        F.year(wall).alias("year"),
-        F.month(wall).alias("month"),
-        F.dayofmonth(wall).alias("day"),
-    )
-    files.write_partitioned(
-        todays, staged_path, keys=("arrival_day", "year", "month", "day"), mode="replace_partitions"
-    )
+def stage(raw: DataFrame, staged_path: str) -> None:
+    """Type the rows of whole arrival days and store them by arrival day and local date."""
+    rows = readings.marked(raw.withColumn("arrival_day", AF.utc_date("arrived_at")), keep=("arrival_day",))
+    files.write_partitioned(rows, staged_path, keys=("arrival_day", "year", "month", "day"), mode="replace_partitions")
+
+
+def rebuild_staged(spark: SparkSession, day: dt.date, staged_path: str, table_path: str, later=()) -> list:
+    """Rebuild the local dates that a staged day touches, from all staged days but those in `later`."""
     touched = staged_dates(spark, staged_path, day)
     if not touched:
         return touched
@@ -144,12 +131,21 @@ def rebuild_day(spark: SparkSession, raw: DataFrame, day: dt.date, staged_path:
         f"arrival_day=*/year={_partition_value(y)}/month={_partition_value(m)}/day={_partition_value(d)}"
         for y, m, d in touched
     ]
-    sources = _read_partitions(spark, staged_path, patterns, STAGED_SCHEMA)
-    rebuilt = readings.clean(sources.select(*schemas.MEASUREMENTS.fieldNames()))
-    files.write_partitioned(rebuilt, table_path, mode="replace_partitions")
+    received = _read_partitions(spark, staged_path, patterns, STAGED_SCHEMA).where(F.col("is_clean"))
+    if later:
+        received = received.where(~F.col("arrival_day").isin(*later))
+    files.write_partitioned(received.select(*schemas.CLEAN_COLUMNS), table_path, mode="replace_partitions", spread=False)
     return touched
 
 
+def rebuild_day(spark: SparkSession, raw: DataFrame, day: dt.date, staged_path: str, table_path: str) -> list:
+    """One round: stage the day's rows, then rebuild the local dates they touch
+    from every staged file, that is every file received so far.  Replaying
+    any earlier day therefore rebuilds its dates to the same rows."""
+    stage(arrived_on(raw, day), staged_path)
+    return rebuild_staged(spark, day, staged_path, table_path)
+
+
 def incremental_partition_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
     """Process new arrival days in order, rebuilding only touched clean partitions;
     returns the table after the last day."""
@@ -158,8 +154,12 @@ def incremental_partition_rebuild(spark: SparkSession, source_dir: str) -> DataF
     staged_path = storage.table_path(spark, f"{STAGED_READINGS}_{key}")
     table_path = storage.table_path(spark, f"{INCREMENTAL_CLEAN_TABLE}_{key}")
     record = f"{table_path}_finished"
-    for day in unfinished_days(spark, raw, record, table_path):
-        rebuild_day(spark, raw, day.arrival_day, staged_path, table_path)
+    new = unfinished_days(spark, raw, record, table_path)
+    days = [day.arrival_day for day in new]
+    if new:
+        stage(raw.where(AF.utc_date("arrived_at").isin(*days)), staged_path)
+    for i, day in enumerate(new):
+        rebuild_staged(spark, day.arrival_day, staged_path, table_path, later=days[i + 1 :])
         finish_day(spark, day, record)
     if not storage.path_exists(spark, table_path):
         return spark.createDataFrame([], schemas.CLEAN_TABLE)

@@ -89,3 +89,16 @@ def test_merge_rounds_equal_deduplication_and_replay_inserts_nothing(spark):
     I.merge_day(spark, raw, days[2], table)
     assert spark_rows(spark.table(table), cols) == merged
     assert merged == spark_rows(readings.deduplicate_lines(raw), cols)
+
+
+def test_new_rows_are_typed_once_and_small_tables_have_few_files(spark):
+    source = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    raw = _raw(spark)
+    raw.write.parquet(f"{source}/measurements.parquet")
+    I.incremental_partition_rebuild(spark, source)
+    staged = spark.read.parquet(storage.table_path(spark, f"{I.STAGED_READINGS}_{storage.input_key(source)}"))
+    assert "value" in staged.columns and dict(staged.dtypes)["value"] == "double"
+    assert staged.count() == raw.count()
+    merged = I.merge_new_readings(spark, source)
+    days = merged.select(AF.utc_date(AF.utc_instant("utc"))).distinct().count()
+    assert len(merged.inputFiles()) <= days * len(I.arrival_days(raw))
