@@ -1,22 +1,17 @@
 """Near-duplicate texts: a Jaccard join on five-word shingles by chosen paths.
 
-Texts with the same set of shingles are one node.  Each node has a signature,
-its smallest shingles under 128 hash functions.  Starting from one bucket with
-everything, a bucket that is too large is split again and again: a few places
-of the signature are chosen by the bucket's path, 1 / 0.8 on average, and texts
-stay together where they agree on a chosen shingle.  Texts at the threshold thus
-keep meeting, others part.  Small buckets are compared in full, and the whole is
-repeated in eight independent runs.  A pair at the threshold survives six levels
-of one run about every second time, so together they find it with a probability
-above 0.99.  What a bucket proposes is then checked on the whole
-shingle sets.
-
-A bucket proposes the strongest links that connect its texts, not every pair,
-so a group of n similar texts gives in the order of n links.  In a large bucket
-every text is also compared with the hub, the text that is most like all others.
-That settles a bucket of texts that are all alike, which is then split no further,
-and it finds the original of copies that are near it but not near each other.  What
-is still too large at the last level is compared in parts.
+Texts with the same set of shingles are one node.  Each node has a signature, made
+of its smallest shingles under 128 hash functions.  Ten of these places each deal
+the nodes into buckets.  A large bucket is split again and again: one or two places
+are chosen, 1 / 0.8 on average, and texts stay together where they agree at a
+chosen place.  Texts at the threshold thus keep meeting, others part.
+
+Texts that meet and look alike are put in one group, and a bucket whose texts are all
+in one group is done.  That keeps the work on many copies of one text small.  The
+groups only say which texts can be near each other: within a group, every
+text is then compared with every other on the whole shingle sets.  So each link
+between two texts is counted once, yet what is stored grows with the texts and
+not with their pairs.  A group of more than 2048 texts is compared in tiles, a pair of parts in each.
 
 Cases: white space, case and punctuation do not count; a text of one to four
 words is a single shingle; texts without words, null included, are duplicates
@@ -24,13 +19,11 @@ only of texts with the same characters, where null counts as empty.
 """
 
 from collections.abc import Iterable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from airq.llm.bitset import bit_set, may_hold
 from airq.llm.columns import own_columns_kept
@@ -42,11 +35,14 @@ from airq.operators.enrich import sized_broadcast
 SHINGLE = 5
 THRESHOLD = 0.8
 PLACES = 128
-RUNS = 8
-LEVELS = 10
-BUCKET = 128
-#: Pairs are proposed down to this much below the threshold, three standard errors of a signature.
-MARGIN = 0.11
+#: Places by which all texts are dealt into buckets.
+TREES = 10
+#: A bucket is split until it takes at most this many comparisons.
+COMPARISONS = 1 << 18
+#: Places at which texts that may be near agree: three standard errors below the threshold.
+ALIKE = int((THRESHOLD - 0.11) * PLACES)
+#: Texts in a part of a group.
+PART = 2048
 
 
 def _shingles(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -64,22 +60,27 @@ def _shingles(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sketches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per text: a hash of its shingle set, whether it has words, and its signature."""
+    """Per text: a hash of its shingle set, whether it has words, its signature, and its first buckets."""
     chance = np.random.default_rng(11)
     flips = chance.integers(0, 1 << 32, PLACES, dtype=np.uint32)
     factors = chance.integers(0, 1 << 31, PLACES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
     for batch in slices(batches, "text"):
         shingles, first = _shingles(batch)
         filled = np.flatnonzero(np.diff(first))
-        signature = np.zeros((batch.num_rows, PLACES), np.uint32)
-        sets = _set_ids(shingles, first)
+        least = np.zeros((batch.num_rows, PLACES), np.uint32)
         if len(filled):
             starts = first[filled]
             for i in range(PLACES):
-                signature[filled, i] = np.minimum.reduceat((shingles ^ flips[i]) * factors[i], starts)
+                least[filled, i] = np.minimum.reduceat((shingles ^ flips[i]) * factors[i], starts)
+        # One byte of each smallest shingle tells texts apart well enough; the first buckets need all of it.
+        signature = (mix(least.astype(np.uint64)) >> np.uint64(56)).astype(np.uint8)
+        paths = mix(least[:, :TREES] | (np.arange(1, TREES + 1, dtype=np.uint64) << np.uint64(32)))
         columns = {name: batch.column(name) for name in batch.schema.names if name != "text"}
-        fixed = pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * PLACES), batch.num_rows, [None, pa.py_buffer(signature.tobytes())])
-        columns |= {"set_id": pa.array(sets.view(np.int64)), "words": pa.array(np.diff(first) > 0), "signature": fixed.cast(pa.binary())}
+        columns |= {
+            "set_id": pa.array(_set_ids(shingles, first).view(np.int64)), "words": pa.array(np.diff(first) > 0),
+            "signature": pa.FixedSizeBinaryArray.from_buffers(pa.binary(PLACES), batch.num_rows, [None, pa.py_buffer(signature.tobytes())]).cast(pa.binary()),
+            "paths": pa.FixedSizeListArray.from_arrays(pa.array(paths.view(np.int64).ravel()), TREES).cast(pa.list_(pa.int64())),
+        }
         yield pa.RecordBatch.from_pydict(columns)
 
 
@@ -106,160 +107,173 @@ def _shingle_sets(bits: np.ndarray):
     return select
 
 
-def _strongest_links(alike: np.ndarray, least: float) -> list[tuple[int, int]]:
-    """The links of a forest that connects rows of `alike` by their largest values, none below `least`."""
-    links, best, partner = [], alike[0].copy(), np.zeros(len(alike), np.int64)
-    inside = np.zeros(len(alike), bool)
-    inside[0], best[0] = True, -1
-    for _ in range(len(alike) - 1):
-        new = int(best.argmax())
-        if best[new] >= least:
-            links.append((int(partner[new]), new))
-        inside[new] = True
-        closer = (alike[new] > best) & ~inside
-        best[closer], partner[closer] = alike[new][closer], new
-        best[new] = -1
-    return links
-
-
-def _compare_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The proposed links of each bucket, a list of (set_id, signature)."""
-    least = THRESHOLD - MARGIN
-    for batch in batches:
-        lists = batch.column("members")
-        members = lists.flatten()
-        ids = members.field(0).to_numpy(zero_copy_only=False)
-        signatures = np.frombuffer(b"".join(members.field(1).to_pylist()), np.uint32).reshape(-1, PLACES)
-        edges = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))]).astype(np.int64)
-        pairs = edges[:-1][np.diff(edges) == 2]
-        pairs = pairs[(signatures[pairs] == signatures[pairs + 1]).mean(axis=1) >= least] if len(pairs) else pairs
-        left, right = [pairs], [pairs + 1]
-        for start, stop in zip(edges[:-1], edges[1:]):
-            if stop - start > 2:
-                own = signatures[start:stop]
-                alike = np.stack([(own == one).mean(axis=1) for one in own])
-                if links := _strongest_links(alike, least):
-                    found = np.array(links) + start
-                    left.append(found[:, 0])
-                    right.append(found[:, 1])
-        yield pa.RecordBatch.from_pydict({"a": pa.array(ids[np.concatenate(left)]), "b": pa.array(ids[np.concatenate(right)])})
-
-
-def _split(nodes: DataFrame) -> DataFrame:
-    """The next level of `nodes` (path, set_id, signature): each goes on along one or two places chosen by its path."""
-    follow = lambda which: F.struct(
-        F.xxhash64("path", F.lit(which), F.substring("signature", F.pmod(F.xxhash64("path", F.lit(which)), F.lit(PLACES)).cast("int") * 4 + 1, F.lit(4))).alias("path")
-    )
-    second = F.when(F.pmod(F.xxhash64("path", F.lit("more")), F.lit(1000)) < int(1000 / THRESHOLD) - 1000, follow(2))
-    return nodes.select("set_id", F.inline(F.array_compact(F.array(follow(1), second))))
+def _in_buckets(shared: np.ndarray):
+    """A function for `mapInArrow` from texts to a row for each of their first buckets that may be in `shared`."""
 
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            paths = batch.column("paths").flatten().to_numpy().view(np.uint64)
+            kept = np.flatnonzero(may_hold(shared, paths))
+            texts = batch.select(["set_id", "signature"]).take(pa.array(kept // TREES))
+            yield pa.RecordBatch.from_arrays([pa.array(paths[kept].view(np.int64)), *texts.columns], ["path", "set_id", "signature"])
 
-def _agreement(one: pa.Array, other: pa.Array) -> np.ndarray:
-    """The share of places at which signatures agree, row by row."""
-    numbers = lambda column: np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, PLACES)
-    return (numbers(one) == numbers(other)).mean(axis=1) if len(one) else np.zeros(0)
+    return deal
 
 
-@F.arrow_udf(T.DoubleType())
-def _alike(one: pa.Array, other: pa.Array) -> pa.Array:
-    return pa.array(_agreement(one, other))
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Batches sorted by their first column as tables that hold all rows of each value, and where the values begin."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = batch.column(0).to_numpy()
+        if waiting and waiting[0].column(0)[0].as_py() != keys[0]:
+            yield _with_edges(waiting)
+            waiting = []
+        last = int(np.searchsorted(keys, keys[-1]))
+        if last:
+            yield _with_edges([*waiting, batch.slice(0, last)])
+            waiting = []
+        waiting.append(batch.slice(last))
+    if waiting:
+        yield _with_edges(waiting)
+
+
+def _with_edges(batches: list[pa.RecordBatch]) -> tuple[pa.Table, np.ndarray]:
+    table = pa.Table.from_batches(batches).combine_chunks()
+    keys = table.column(0).to_numpy()
+    return table, np.concatenate([[0], np.flatnonzero(np.diff(keys)) + 1, [len(keys)]])
+
+
+def _unite(group: np.ndarray, one: int, near: np.ndarray) -> np.ndarray:
+    """Put the rows `near` into the group of row `one`; returns a row of each group that was another."""
+    names, first = np.unique(group[near], return_index=True)
+    other = names != group[one]
+    if other.any():
+        group[np.isin(group, names[other])] = group[one]
+    return near[first[other]]
+
+
+def _alike(signatures: np.ndarray, one: np.ndarray) -> np.ndarray:
+    return np.count_nonzero(signatures == one, axis=-1)
+
+
+def _links_in_bucket(own: np.ndarray) -> list[tuple[int, int]]:
+    """Links that connect the rows of `own` (signatures) which meet on a chosen path and look alike."""
+    group, links, todo = np.arange(len(own)), [], [np.arange(len(own))]
+    chance = np.random.default_rng(own[0]) if len(own) ** 2 > COMPARISONS else None
+    while todo:
+        rows = todo.pop()
+        names, counts = np.unique(group[rows], return_counts=True)
+        if len(names) == 1:
+            continue
+        apart = rows[group[rows] != names[counts.argmax()]]
+        full = len(apart) * len(rows) <= COMPARISONS
+        # Before a split, a few texts are compared with all: of many copies of one text they gather most.
+        for one in apart if full else chance.choice(apart, 8):
+            near = rows[_alike(own[rows], own[one]) >= ALIKE]
+            links += [(one, other) for other in _unite(group, one, near)]
+        if not full:
+            for place in chance.choice(PLACES, 1 + (chance.random() < 1 / THRESHOLD - 1), replace=False):
+                values = own[rows, place]
+                order = np.argsort(values, kind="stable")
+                todo += [part for part in np.split(rows[order], np.flatnonzero(np.diff(values[order])) + 1) if len(part) > 1]
+    return links
 
 
-@F.arrow_udf(T.BinaryType())
-def _usual_signature(samples: pa.Array) -> pa.Array:
-    """The most frequent value at each place of several signatures."""
-    out = []
-    for sample in samples:
-        rows = np.sort(np.frombuffer(b"".join(sample.as_py()), np.uint32).reshape(-1, PLACES), axis=0)
-        run = np.ones(rows.shape, np.int32)  # how often each value has come so far
-        for i in range(1, len(rows)):
-            run[i] += run[i - 1] * (rows[i] == rows[i - 1])
-        out.append(rows[run.argmax(axis=0), np.arange(PLACES)].tobytes())
-    return pa.array(out, pa.binary())
+def _compare_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links that connect the texts of each bucket which may be near; rows (path, set_id, signature) come sorted by path."""
+    for table, edges in _runs(batches):
+        ids = table.column("set_id").to_numpy()
+        signatures = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(-1, PLACES)
+        pairs = edges[:-1][np.diff(edges) == 2]
+        pairs = pairs[_alike(signatures[pairs], signatures[pairs + 1]) >= ALIKE]
+        found = [np.stack([pairs, pairs + 1], axis=1)]
+        for i in np.flatnonzero(np.diff(edges) > 2):
+            if links := _links_in_bucket(signatures[edges[i] : edges[i + 1]]):
+                found.append(np.array(links) + edges[i])
+        ends = ids[np.concatenate(found)]
+        yield pa.RecordBatch.from_pydict({"a": pa.array(ends.min(axis=1)), "b": pa.array(ends.max(axis=1))})
 
 
-def _around_hubs(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Links from the texts of each large bucket to its hub, and the buckets that these links settle.
+def _compare_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per text of each tile: how many others in it are near, and the first text that these lead to.
 
-    `nodes` has path, set_id, signature and size.  The hub is the text that agrees most with the usual
-    signature of its bucket.  Copies that each differ from one original in other
-    places have it as their hub, and are found by it however many they are.
+    Rows (tile, part, set_id, shingles) come sorted by tile.  In a tile of two parts, only texts
+    of different parts are compared.
     """
-    sampled = F.pmod(F.xxhash64("set_id", "path"), F.lit(1 << 20)) * F.col("size") < F.lit(BUCKET << 20)
-    usual = nodes.where(sampled).groupBy("path").agg(F.collect_list("signature").alias("sample")).select("path", _usual_signature("sample").alias("usual"))
-    near = nodes.join(sized_broadcast(cut(usual)), "path").select("path", "set_id", "signature", _alike("signature", "usual").alias("near"))
-    hubs = cut(near.groupBy("path").agg(F.max(F.struct("near", "set_id", "signature")).alias("best")).select("path", F.col("best.set_id").alias("hub"), F.col("best.signature").alias("core")))
-    linked = cut(nodes.join(sized_broadcast(hubs), "path").select("path", "set_id", "hub", _alike("signature", "core").alias("near")))
-    links = linked.where((F.col("near") >= THRESHOLD - MARGIN) & (F.col("set_id") != F.col("hub"))).select(F.col("set_id").alias("a"), F.col("hub").alias("b"))
-    return links.distinct(), linked.groupBy("path").agg(F.min("near").alias("least")).where(F.col("least") >= THRESHOLD + MARGIN).select("path")
-
-
-def _proposed(texts: DataFrame) -> DataFrame:
-    """Pairs of texts (set_id, signature) that may reach the threshold."""
-    pairs_of = lambda small: (
-        small.join(texts, "set_id").groupBy("path").agg(F.collect_list(F.struct("set_id", "signature")).alias("members"))
-        .select("members").mapInArrow(_compare_buckets, "a bigint, b bigint")
-    )
-    nodes, small, links = texts.select("set_id", "signature", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(RUNS).cast("long"))).alias("path")), [], []
-    for level in range(1, LEVELS + 1):
-        nodes = cut(_split(nodes))
-        sizes = cut(nodes.groupBy("path").agg(F.count(F.lit(1)).alias("size")).where("size > 1"))
-        small.append(nodes.join(sizes.where(F.col("size") <= BUCKET).select("path"), "path").select("path", "set_id"))
-        large = sizes.where(F.col("size") > BUCKET)
-        if large.isEmpty():
-            break
-        nodes = nodes.join(sized_broadcast(large), "path")
-        if level == 1:  # later levels only have texts from the large buckets of this one
-            unsplit = cut(texts.join(sized_broadcast(nodes.select("set_id").distinct()), "set_id", "left_semi"))
-        nodes = nodes.join(unsplit, "set_id")
-        found, settled = _around_hubs(nodes)
-        links.append(found)
-        nodes = nodes.join(sized_broadcast(cut(settled)), "path", "left_anti")
-    else:
-        part = F.xxhash64("path", F.pmod(F.xxhash64("set_id", "path"), F.ceil(F.col("size") * 2 / BUCKET)))
-        small.append(nodes.select(part.alias("path"), "set_id"))
-    return reduce(DataFrame.unionByName, [pairs_of(reduce(DataFrame.unionByName, small)), *links])
+    for table, edges in _runs(batches):
+        ids, parts = table.column("set_id").to_numpy(), table.column("part").to_numpy()
+        lists = table.column("shingles").combine_chunks()
+        lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
+        shingles, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+        first = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+        n_links, leads_to = np.zeros(len(ids), np.int64), ids.copy()
+        for start, stop in zip(edges[:-1], edges[1:]):
+            values, places = np.unique(shingles[first[start] : first[stop]], return_inverse=True)
+            begins, size, part = first[start : stop + 1] - first[start], sizes[start:stop], parts[start:stop]
+            links, group, inside = n_links[start:stop], np.arange(stop - start), np.zeros(len(values), np.uint8)
+            two = part.min() != part.max()
+            for one in range(stop - start - 1):
+                own, later = places[begins[one] : begins[one + 1]], begins[one + 1]
+                inside[own] = 1
+                common = np.add.reduceat(inside[places[later:]], begins[one + 1 : -1] - later, dtype=np.int64)
+                inside[own] = 0
+                near = common >= THRESHOLD * (size[one] + size[one + 1 :] - common)
+                if two:
+                    near &= part[one + 1 :] != part[one]
+                near = np.flatnonzero(near) + one + 1
+                if len(near):
+                    links[one] += len(near)
+                    links[near] += 1
+                    _unite(group, one, near)
+            leads_to[start:stop] = ids[start:stop][group]
+        yield pa.RecordBatch.from_pydict({"set_id": pa.array(ids), "leads_to": pa.array(leads_to), "links": pa.array(n_links)})
 
 
 def near_links(docs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Links (a, b) between different shingle sets with a Jaccard similarity of `THRESHOLD` or more.
+    """Per shingle set (set_id) that has others with a Jaccard similarity of `THRESHOLD` or more: their number, and sets it leads to.
 
-    `sketches` are those of the texts in `docs`.
+    There can be several rows for a set: `links` is to be added up, and `leads_to` connects all sets that
+    links connect.  `sketches` are those of the texts in `docs`.
     """
-    filled = sketches.where("words")
-    texts = cut(filled.groupBy("set_id").agg(F.first("signature").alias("signature")))
-    proposed = cut(_proposed(texts).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    ends = proposed.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    found = docs.select("text").mapInArrow(_shingle_sets(bit_set(ends)), "set_id bigint, shingles array<int>")
-    sets = cut(found.groupBy("set_id").agg(F.first("shingles").alias("shingles")))
-    common = F.size(F.array_intersect("s", "t"))
-    return (
-        proposed.join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("s")), "a")
-        .join(sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("t")), "b")
-        .where(common >= F.lit(THRESHOLD) * (F.size("s") + F.size("t") - common))
-        .select("a", "b")
+    texts = cut(sketches.where("words").groupBy("set_id").agg(F.first("signature").alias("signature"), F.first("paths").alias("paths")))
+    shared = texts.select(F.explode("paths").alias("path")).groupBy("path").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("path")
+    dealt = texts.mapInArrow(_in_buckets(bit_set(shared)), "path bigint, set_id bigint, signature binary")
+    met = dealt.repartition("path").sortWithinPartitions("path").mapInArrow(_compare_buckets, "a bigint, b bigint")
+    groups = cut(components(met).select(F.col("node").alias("set_id"), F.col("component").alias("group")))
+
+    large = groups.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / PART).alias("parts")).where("parts > 1")
+    placed = groups.join(sized_broadcast(cut(large)), "group", "left").withColumn("part", F.pmod(F.xxhash64("set_id"), F.coalesce("parts", F.lit(1))))
+    tiles = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("parts", F.lit(1)) - 1))).select(
+        F.xxhash64("group", F.least("part", "other"), F.greatest("part", "other")).alias("tile"), "part", "set_id"
     )
+    found = docs.select("text").mapInArrow(_shingle_sets(bit_set(groups.select("set_id"))), "set_id bigint, shingles array<int>")
+    sets = found.groupBy("set_id").agg(F.first("shingles").alias("shingles"))
+    compared = tiles.join(sets, "set_id").select("tile", "part", "set_id", "shingles").repartition("tile").sortWithinPartitions("tile")
+    return compared.mapInArrow(_compare_sets, "set_id bigint, leads_to bigint, links bigint").where("links > 0")
 
 
 def near_duplicates(docs: DataFrame, keep: list[str]) -> DataFrame:
     """Per row of `docs` (text and the columns `keep`): its near-duplicate class.
 
     Adds `class_id`, the same for all rows of a class, `class_size` in rows, and
-    `n_links`: the other rows with the same shingles, and the links found from
-    these to other texts.
+    `n_links`: the other rows with the same shingles, and every other set of
+    shingles that is near, however many rows have it.
     """
     kinds = dict(docs.dtypes)
-    schema = ", ".join([*(f"`{c}` {kinds[c]}" for c in keep), "_same bigint, set_id bigint, words boolean, signature binary"])
+    schema = ", ".join([*(f"`{c}` {kinds[c]}" for c in keep), "_same bigint, set_id bigint, words boolean, signature binary, paths array<bigint>"])
     same = F.xxhash64(F.coalesce("text", F.lit(""))).alias("_same")
     sketches = cut(
         docs.select(*keep, same, "text").mapInArrow(_sketches, schema)
         .withColumn("set_id", F.when(F.col("words"), F.col("set_id")).otherwise(F.col("_same"))).drop("_same")
     )
     links = cut(near_links(docs, sketches))
-    degree = links.select(F.explode(F.array("a", "b")).alias("set_id")).groupBy("set_id").agg(F.count(F.lit(1)).alias("links"))
+    degree = links.groupBy("set_id").agg(F.sum("links").alias("links"))
     sets = sketches.groupBy("set_id").agg(F.count(F.lit(1)).alias("copies"))
+    classes = components(links.select(F.col("set_id").alias("a"), F.col("leads_to").alias("b"))).withColumnRenamed("node", "set_id")
     classed = cut(
-        sets.join(components(links).withColumnRenamed("node", "set_id"), "set_id", "left").join(degree, "set_id", "left")
+        sets.join(classes, "set_id", "left").join(degree, "set_id", "left")
         .select("set_id", F.coalesce("component", "set_id").alias("class_id"), "copies", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
     )
     sizes = classed.groupBy("class_id").agg(F.sum("copies").alias("class_size"))
