@@ -183,38 +183,21 @@ def encoder(content: bytes, pattern: str = PATTERN):
 
 
 class StreamDecoder:
-    """Text from token ids as they come; bytes of an unfinished character wait for the next token.
-
-    What a token does after the same waiting bytes is worked out once.
-    """
+    """Text from token ids as they come; bytes of an unfinished character wait for the next token."""
 
     def __init__(self, bytes_of: dict[int, bytes]):
         self.bytes_of = bytes_of
         self.machine = codecs.getincrementaldecoder("utf-8")("replace")
-        #: By waiting bytes and token: the text that comes, and the bytes that wait then.
-        self.moves: dict[bytes, dict[int, tuple[str, bytes]]] = {}
-        self.waiting = b""
-
-    def learn(self, token: int) -> tuple[str, bytes]:
-        self.machine.setstate((self.waiting, 0))
-        move = self.machine.decode(self.bytes_of[token]), self.machine.getstate()[0]
-        self.moves.setdefault(self.waiting, {})[token] = move
-        return move
 
     def feed(self, tokens: Iterable[int]) -> str:
         """The text that is complete with these tokens."""
-        parts, moves = [], self.moves.setdefault(self.waiting, {})
-        for token in tokens:
-            text, waiting = moves.get(token) or self.learn(token)
-            parts.append(text)
-            if waiting != self.waiting:
-                self.waiting, moves = waiting, self.moves.setdefault(waiting, {})
-        return "".join(parts)
+        return self.machine.decode(b"".join(map(self.bytes_of.__getitem__, tokens)))
 
     def end(self) -> str:
         """What is left at the end of a text; the next token begins another one."""
-        waiting, self.waiting = self.waiting, b""
-        return waiting.decode("utf-8", "replace")
+        left = self.machine.decode(b"", True)
+        self.machine.reset()
+        return left
 
 
 @lru_cache(2)
@@ -227,8 +210,11 @@ def decoder(content: bytes):
 
     @F.arrow_udf(T.StringType())
     def decoded(ids: pa.Array) -> pa.Array:
-        stream = _stream_decoder(content)
-        return pa.array([stream.feed(row or ()) + stream.end() for row in ids.to_pylist()], pa.string())
+        stream, tokens, start, texts = _stream_decoder(content), ids.flatten().to_numpy(), 0, []
+        for length in ids.value_lengths().fill_null(0).to_pylist():
+            texts.append(stream.feed(tokens[start : start + length].tolist()) + stream.end())
+            start += length
+        return pa.array(texts, pa.string())
 
     return decoded
 
