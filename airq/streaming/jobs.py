@@ -73,13 +73,18 @@ HOURLY_PARTIAL = T.StructType(
 
 def hourly_max(raw: DataFrame) -> DataFrame:
     """Per city and wall-clock hour: the largest PM2.5, CO and SO2 (ppm) of clean readings."""
-    rows = readings.clean(raw).withColumn("hour", F.hour(AF.wall_clock("local_time")))
+    # The wall clock is parsed once for each row, and only the hours that are left are taken apart.
+    rows = readings.clean(raw).select("city", "parameter", "value", "unit", AF.wall_clock("local_time").alias("wall"))
     ppm = AF.to_ppm("parameter", "value", "unit")
-    return rows.groupBy(*HOURLY_KEYS).agg(
+    largest = rows.groupBy("city", F.to_date("wall").alias("date"), F.hour("wall").alias("hour")).agg(
         F.max(F.when(F.col("parameter") == "pm25", F.col("value"))).alias("pm25_max"),
         F.max(F.when(F.col("parameter") == "co", ppm)).alias("co_max"),
         F.max(F.when(F.col("parameter") == "so2", ppm)).alias("so2_max"),
     )
+    return largest.select(
+        "city", F.year("date").alias("year"), F.month("date").alias("month"), F.dayofmonth("date").alias("day"),
+        "hour", "pm25_max", "co_max", "so2_max",
+    )
 
 
 def start_city_hourly_max(readings_stream: DataFrame, path: str, checkpoint: str, **kw):

@@ -11,7 +11,9 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from airq import functions as AF
 from airq import schemas
+from airq.functions.readings import WALL_CLOCK_PATTERN
 from airq.operators import enrich, metrics, readings, uploads
 from airq.sources import tables as T
 from airq.streaming import jobs
@@ -138,3 +140,9 @@ def test_compacted_partials_give_the_same_result(spark):
     raw = T.read_readings_csv(spark, landing)
     cols = list(jobs.HOURLY_KEYS) + ["pm25_max", "co_max", "so2_max"]
     assert after == spark_rows(jobs.hourly_max(raw), cols)
+
+
+def test_hourly_maxima_parse_the_wall_clock_once_for_each_row(spark):
+    parses = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count(WALL_CLOCK_PATTERN)
+    raw = spark.createDataFrame([DEFAULT], schemas.MEASUREMENTS)
+    assert 0 < parses(jobs.hourly_max(raw)) <= parses(raw.select(AF.wall_clock("local").alias("wall")))
