@@ -1,17 +1,15 @@
-"""Near-duplicate texts: a Jaccard join on five-word shingles by chosen paths.
+"""Near-duplicate texts: a Jaccard join on five-word shingles.
 
 Texts with the same set of shingles are one node.  Each node has a signature, made
 of its smallest shingles under 128 hash functions.  Ten of these places each deal
-the nodes into buckets.  A large bucket is split again and again: one or two places
-are chosen, 1 / 0.8 on average, and texts stay together where they agree at a
-chosen place.  Texts at the threshold thus keep meeting, others part.
+the nodes into buckets, and all signatures in a bucket are compared.
 
-Texts that meet and look alike are put in one group, and a bucket whose texts are all
-in one group is done.  That keeps the work on many copies of one text small.  The
+Texts that meet and look alike are put in one group.  Those of the largest group in a
+bucket are not compared with each other, which keeps the work on many copies of one text small.  The
 groups only say which texts can be near each other: within a group, every
 text is then compared with every other on the whole shingle sets.  So each link
 between two texts is counted once, yet what is stored grows with the texts and
-not with their pairs.  A group of more than 2048 texts is compared in tiles, a pair of parts in each.
+not with their pairs.  A bucket or group of more than 2048 texts is compared in tiles, a pair of parts in each.
 
 Cases: white space, case and punctuation do not count; a text of one to four
 words is a single shingle; texts without words, null included, are duplicates
@@ -37,11 +35,11 @@ THRESHOLD = 0.8
 PLACES = 128
 #: Places by which all texts are dealt into buckets.
 TREES = 10
-#: A bucket is split until it takes at most this many comparisons.
-COMPARISONS = 1 << 18
-#: Places at which texts that may be near agree: three standard errors below the threshold.
-ALIKE = int((THRESHOLD - 0.11) * PLACES)
-#: Texts in a part of a group.
+#: Texts of a large bucket that are compared with all others first.
+FIRST = 8
+#: Places at which texts that may be near agree: five standard errors below the threshold.
+ALIKE = int((THRESHOLD - 0.18) * PLACES)
+#: Texts in a part of a bucket or group.
 PART = 2048
 
 
@@ -154,40 +152,36 @@ def _unite(group: np.ndarray, one: int, near: np.ndarray) -> np.ndarray:
     return near[first[other]]
 
 
-def _alike(signatures: np.ndarray, one: np.ndarray) -> np.ndarray:
-    return np.count_nonzero(signatures == one, axis=-1)
+def _alike(places: np.ndarray, one: np.ndarray) -> np.ndarray:
+    """The columns of `places` (a signature in each) that agree with `one` at enough places."""
+    return np.flatnonzero((places == one[:, None]).view(np.uint8).sum(axis=0, dtype=np.uint8) >= ALIKE)
 
 
 def _links_in_bucket(own: np.ndarray) -> list[tuple[int, int]]:
-    """Links that connect the rows of `own` (signatures) which meet on a chosen path and look alike."""
-    group, links, todo = np.arange(len(own)), [], [np.arange(len(own))]
-    chance = np.random.default_rng(own[0]) if len(own) ** 2 > COMPARISONS else None
-    while todo:
-        rows = todo.pop()
-        names, counts = np.unique(group[rows], return_counts=True)
-        if len(names) == 1:
-            continue
-        apart = rows[group[rows] != names[counts.argmax()]]
-        full = len(apart) * len(rows) <= COMPARISONS
-        # Before a split, a few texts are compared with all: of many copies of one text they gather most.
-        for one in apart if full else chance.choice(apart, 8):
-            near = rows[_alike(own[rows], own[one]) >= ALIKE]
-            links += [(one, other) for other in _unite(group, one, near)]
-        if not full:
-            for place in chance.choice(PLACES, 1 + (chance.random() < 1 / THRESHOLD - 1), replace=False):
-                values = own[rows, place]
-                order = np.argsort(values, kind="stable")
-                todo += [part for part in np.split(rows[order], np.flatnonzero(np.diff(values[order])) + 1) if len(part) > 1]
+    """Links that connect all rows of `own` (signatures) that look alike."""
+    group, links, order, apart = np.arange(len(own)), [], np.arange(len(own)), len(own) - 1
+    places = np.ascontiguousarray(own.T)
+    if len(own) > 8 * FIRST:
+        # Of many copies of one text, a few rows gather most. These need no comparison with each other and come last.
+        for one in range(0, len(own), len(own) // FIRST):
+            links += [(one, int(other)) for other in _unite(group, one, _alike(places, own[one]))]
+        largest = group == np.bincount(group).argmax()
+        order, apart = np.argsort(largest, kind="stable"), min(apart, len(own) - np.count_nonzero(largest))
+        places = np.ascontiguousarray(places[:, order])
+    for i in range(apart):
+        near = _alike(places[:, i + 1 :], places[:, i])
+        if len(near):
+            links += [(int(order[i]), int(other)) for other in _unite(group, order[i], order[near + i + 1])]
     return links
 
 
 def _compare_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links that connect the texts of each bucket which may be near; rows (path, set_id, signature) come sorted by path."""
+    """Links that connect the texts of each tile which may be near; rows (tile, set_id, signature) come sorted by tile."""
     for table, edges in _runs(batches):
         ids = table.column("set_id").to_numpy()
         signatures = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(-1, PLACES)
         pairs = edges[:-1][np.diff(edges) == 2]
-        pairs = pairs[_alike(signatures[pairs], signatures[pairs + 1]) >= ALIKE]
+        pairs = pairs[np.count_nonzero(signatures[pairs] == signatures[pairs + 1], axis=1) >= ALIKE]
         found = [np.stack([pairs, pairs + 1], axis=1)]
         for i in np.flatnonzero(np.diff(edges) > 2):
             if links := _links_in_bucket(signatures[edges[i] : edges[i + 1]]):
@@ -231,6 +225,21 @@ def _compare_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_pydict({"set_id": pa.array(ids), "leads_to": pa.array(leads_to), "links": pa.array(n_links)})
 
 
+def _in_tiles(rows: DataFrame, key: str, sizes: DataFrame) -> DataFrame:
+    """`rows` with a set_id, once for each `tile` in which they are compared, and their `part` of all rows with their `key`.
+
+    `sizes` has the number of rows (`size`) of each key.  Up to `PART` rows share one tile;
+    more are dealt into parts, and any two parts meet in a tile.
+    """
+    large = sizes.where(F.col("size") > PART).select(key, F.ceil(F.col("size") / PART).alias("parts"))
+    placed = rows.join(sized_broadcast(cut(large)), key, "left").withColumn("parts", F.coalesce("parts", F.lit(1).cast("long")))
+    return (
+        placed.withColumn("part", F.pmod(F.xxhash64("set_id"), "parts"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+        .withColumn("tile", F.xxhash64(key, F.least("part", "other"), F.greatest("part", "other")))
+    )
+
+
 def near_links(docs: DataFrame, sketches: DataFrame) -> DataFrame:
     """Per shingle set (set_id) that has others with a Jaccard similarity of `THRESHOLD` or more: their number, and sets it leads to.
 
@@ -238,16 +247,13 @@ def near_links(docs: DataFrame, sketches: DataFrame) -> DataFrame:
     links connect.  `sketches` are those of the texts in `docs`.
     """
     texts = cut(sketches.where("words").groupBy("set_id").agg(F.first("signature").alias("signature"), F.first("paths").alias("paths")))
-    shared = texts.select(F.explode("paths").alias("path")).groupBy("path").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("path")
-    dealt = texts.mapInArrow(_in_buckets(bit_set(shared)), "path bigint, set_id bigint, signature binary")
-    met = dealt.repartition("path").sortWithinPartitions("path").mapInArrow(_compare_buckets, "a bigint, b bigint")
+    shared = cut(texts.select(F.explode("paths").alias("path")).groupBy("path").agg(F.count(F.lit(1)).alias("size")).where("size > 1"))
+    dealt = texts.mapInArrow(_in_buckets(bit_set(shared.select("path"))), "path bigint, set_id bigint, signature binary")
+    tiles = _in_tiles(dealt, "path", shared).select("tile", "set_id", "signature").repartition("tile").sortWithinPartitions("tile")
+    met = tiles.mapInArrow(_compare_buckets, "a bigint, b bigint")
     groups = cut(components(met).select(F.col("node").alias("set_id"), F.col("component").alias("group")))
 
-    large = groups.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / PART).alias("parts")).where("parts > 1")
-    placed = groups.join(sized_broadcast(cut(large)), "group", "left").withColumn("part", F.pmod(F.xxhash64("set_id"), F.coalesce("parts", F.lit(1))))
-    tiles = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("parts", F.lit(1)) - 1))).select(
-        F.xxhash64("group", F.least("part", "other"), F.greatest("part", "other")).alias("tile"), "part", "set_id"
-    )
+    tiles = _in_tiles(groups, "group", groups.groupBy("group").agg(F.count(F.lit(1)).alias("size"))).select("tile", "part", "set_id")
     found = docs.select("text").mapInArrow(_shingle_sets(bit_set(groups.select("set_id"))), "set_id bigint, shingles array<int>")
     sets = found.groupBy("set_id").agg(F.first("shingles").alias("shingles"))
     compared = tiles.join(sets, "set_id").select("tile", "part", "set_id", "shingles").repartition("tile").sortWithinPartitions("tile")
